@@ -69,3 +69,14 @@ def object_keys_kept(obj_map: Column, keys_csv: Column) -> Column:
     """Keep only the map keys named in a comma list, matched exactly (no trimming)."""
     keys = F.split(keys_csv, ",", -1)
     return F.map_filter(obj_map, lambda k, _v: F.array_contains(keys, k))
+
+
+def parse_object_map(text: Column) -> Column:
+    """JSON object text to ``map<string, variant>``; NULL unless the text is an object."""
+    return F.try_parse_json(text).try_cast("map<string,variant>")
+
+
+def map_get(obj_map: Column, key: str | Column, type_name: str = "string") -> Column:
+    """Typed value of one key of a ``map<string, variant>``; NULL when absent or JSON null."""
+    key = F.lit(key) if isinstance(key, str) else key
+    return F.try_variant_get(F.try_element_at(obj_map, key), "$", type_name)
