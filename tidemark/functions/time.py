@@ -63,16 +63,21 @@ def date_and_hour(text: Column) -> tuple[Column, Column]:
     return date, hour
 
 
-def window_bounds(ts: Column, size: str, tz: str = BUSINESS_TZ) -> tuple[Column, Column, Column]:
-    """Group key and formatted bounds of the window holding ``ts``.
+DAY = "1 day"
 
-    ``size`` is a duration such as ``"10 seconds"`` for epoch-aligned tumbling windows,
-    or ``"1 day"`` for business days in ``tz``. Returns (key, stt, edt).
+
+def window_key(ts: Column, size: str, tz: str = BUSINESS_TZ) -> Column:
+    """Group key of the tumbling window holding ``ts``.
+
+    ``size`` is a duration such as ``"10 seconds"`` (epoch-aligned ``[start, end)``), or
+    ``"1 day"`` for business days in ``tz`` (the key is then the local date).
     """
-    if size.strip().lower() in ("1 day", "day", "1 days"):
-        day = local_date(ts, tz)
-        stt = F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" 00:00:00"))
-        edt = F.concat(F.date_format(F.date_add(day, 1), "yyyy-MM-dd"), F.lit(" 00:00:00"))
-        return day, stt, edt
-    w = F.window(ts, size)
-    return w, format_local(w.start, tz), format_local(w.end, tz)
+    return local_date(ts, tz) if size == DAY else F.window(ts, size)
+
+
+def window_text(key: Column, size: str, tz: str = BUSINESS_TZ) -> tuple[Column, Column]:
+    """``stt`` and ``edt`` texts of a window key made by :func:`window_key`."""
+    if size == DAY:
+        return (F.concat(F.date_format(key, "yyyy-MM-dd"), F.lit(" 00:00:00")),
+                F.concat(F.date_format(F.date_add(key, 1), "yyyy-MM-dd"), F.lit(" 00:00:00")))
+    return format_local(key.getField("start"), tz), format_local(key.getField("end"), tz)
