@@ -25,25 +25,29 @@ def change_type(op: Column) -> Column:
             .when(op == "d", "delete").when(op == "r", "read"))
 
 
-def normalize_changes(raw: DataFrame, snapshot: bool = True) -> DataFrame:
-    """One envelope per change: database, table_name, type, before and after as JSON text.
-
-    A missing image becomes ``{}``. Records sharing a seq collapse to the earliest
-    captured one. ``snapshot=False`` leaves out snapshot reads (log-only start).
-    """
-    src = raw if snapshot else raw.filter(F.col("op") != "r")
+def envelope(raw: DataFrame) -> DataFrame:
+    """Row-level envelope of raw change records (repeats not removed)."""
     parts = F.split(F.col("topic"), "\\.", -1)
-    env = src.select(
+    return raw.select(
         "seq", F.try_element_at(parts, F.lit(2)).alias("database"),
         F.try_element_at(parts, F.lit(3)).alias("table_name"),
         change_type(F.col("op")).alias("type"),
         F.coalesce("before", F.lit("{}")).alias("before"),
         F.coalesce("after", F.lit("{}")).alias("after"),
         "source_ts", "captured_at")
+
+
+def normalize_changes(raw: DataFrame, snapshot: bool = True) -> DataFrame:
+    """One envelope per change: database, table_name, type, before and after as JSON text.
+
+    A missing image becomes ``{}``. Records sharing a seq collapse to the earliest
+    captured one. ``snapshot=False`` leaves out snapshot reads (log-only start).
+    """
+    src = raw if snapshot else raw.filter(F.col("op") != "r")
     # Replays are captured later than the original, so the earliest capture wins;
     # the struct order makes the choice deterministic even when records conflict.
     fields = ["captured_at", "database", "table_name", "type", "before", "after", "source_ts"]
-    return (env.groupBy("seq").agg(F.min(F.struct(*fields)).alias("_c"))
+    return (envelope(src).groupBy("seq").agg(F.min(F.struct(*fields)).alias("_c"))
             .select("seq", *[F.col(f"_c.{c}").alias(c) for c in fields[1:]], F.col("_c.captured_at").alias("captured_at")))
 
 
@@ -126,13 +130,11 @@ def dimension_schemas(rule_changes: DataFrame) -> DataFrame:
                     (F.col("column_name") == F.col("_pk")).alias("is_key"), "sink_extend"))
 
 
-def upsert_dimensions(routed_dims: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Current dimension values, column by column, in long form.
+def dimension_cells(routed_dims: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Non-null cells of routed dimension rows: ``sink_table, id, column_name, value, seq``.
 
-    For each (sink_table, id, column) of the table's schema, the value of the routed row
-    with the greatest seq that holds the column with a non-null value. Nulls and missing
-    keys never overwrite; deletes never reach here. ``id`` is the key column's value as
-    text. Rows: ``sink_table, id, column_name, value`` (JSON value as text).
+    ``id`` is the value of the table's key column as text; columns outside the table's
+    schema are ignored.
     """
     keys = schemas.filter("is_key").select(F.col("sink_table").alias("_kt"), F.col("column_name").alias("_kc"))
     with_id = join_small(routed_dims, keys, [("sink_table", "_kt")], "inner")
@@ -140,8 +142,20 @@ def upsert_dimensions(routed_dims: DataFrame, schemas: DataFrame) -> DataFrame:
     cells = (with_id.select("sink_table", "id", "seq", F.explode("data_map").alias("column_name", "_v"))
              .withColumn("value", F.col("_v").cast("string")).filter(F.col("value").isNotNull()).drop("_v"))
     cols = schemas.select(F.col("sink_table").alias("_st"), F.col("column_name").alias("_cn"))
-    kept = join_small(cells, cols, [("sink_table", "_st"), ("column_name", "_cn")], "inner").drop("_st", "_cn")
-    return kept.groupBy("sink_table", "id", "column_name").agg(F.max_by("value", "seq").alias("value"))
+    return join_small(cells, cols, [("sink_table", "_st"), ("column_name", "_cn")], "inner").drop("_st", "_cn")
+
+
+def upsert_dimensions(routed_dims: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Current dimension values, column by column, in long form.
+
+    For each (sink_table, id, column) of the table's schema, the value of the routed row
+    with the greatest seq that holds the column with a non-null value. Nulls and missing
+    keys never overwrite; deletes never reach here. Rows: ``sink_table, id,
+    column_name, value`` (the JSON value as text). The aggregate combines map-side, so a
+    hot key costs no single large task.
+    """
+    return (dimension_cells(routed_dims, schemas).groupBy("sink_table", "id", "column_name")
+            .agg(F.max_by("value", "seq").alias("value")))
 
 
 def dimension_frame(upserts: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:

@@ -42,15 +42,19 @@ def product_stats(measures: DataFrame, dims: dict[str, DataFrame], size: str = "
                   tz: str = BUSINESS_TZ) -> DataFrame:
     """Per window and SKU: summed counts and exact money, distinct order counts, then
     SKU, SPU, trademark and category names (looked up after aggregating)."""
+    return enrich_products(product_window_agg(measures, size, tz), dims, size, tz)
+
+
+def product_window_agg(measures: DataFrame, size: str = "10 seconds", tz: str = BUSINESS_TZ) -> DataFrame:
+    """Per window (``_w``) and SKU: the summed and distinct-counted product measures."""
     streaming = measures.isStreaming
-    agg = (measures.groupBy(window_key(F.col("ts"), size, tz).alias("_w"), "sku_id")
+    return (measures.groupBy(window_key(F.col("ts"), size, tz).alias("_w"), "sku_id")
            .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m)
                   for m in PRODUCT_COUNTS + ["comment_ct", "good_comment_ct"]],
                 *[F.coalesce(F.sum(m), F.lit(0)).cast("decimal(26,2)").alias(m) for m in PRODUCT_MONEY],
                 *[exact_distinct(c, streaming).cast("bigint").alias(n) for c, n in
                   zip(PRODUCT_IDS, ["order_ct", "paid_order_ct", "refund_order_ct"])],
                 F.min("ts").alias("_ts")))
-    return enrich_products(agg, dims, size, tz)
 
 
 def enrich_products(agg: DataFrame, dims: dict[str, DataFrame], size: str, tz: str) -> DataFrame:

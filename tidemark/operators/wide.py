@@ -52,15 +52,18 @@ PAYMENT_WIDE_COLUMNS = (
     + ["order_create_time"] + _ENRICHED)
 
 
-def typed_facts(routed: DataFrame, sink_table: str, fields: dict[str, str], change: str = "insert") -> DataFrame:
-    """Typed rows of one fact topic; quoted numbers are accepted.
-
-    One row per ``id``: when an id repeats, the least seq wins. Keeps ``seq`` and
-    ``captured_at`` of the winning change.
-    """
-    rows = (routed.filter((F.col("sink_table") == sink_table) & (F.col("type") == change))
+def typed_rows(routed: DataFrame, sink_table: str, fields: dict[str, str], change: str = "insert") -> DataFrame:
+    """Typed rows of one fact topic, one per routed change; quoted numbers are accepted."""
+    return (routed.filter((F.col("sink_table") == sink_table) & (F.col("type") == change))
             .select("seq", "captured_at", *[map_get(F.col("data_map"), k, t).alias(k) for k, t in fields.items()])
             .filter(F.col("id").isNotNull()))
+
+
+def typed_facts(routed: DataFrame, sink_table: str, fields: dict[str, str], change: str = "insert") -> DataFrame:
+    """Typed rows of one fact topic, one row per ``id``: when an id repeats, the least
+    seq wins. Keeps ``seq`` and ``captured_at`` of the winning change.
+    """
+    rows = typed_rows(routed, sink_table, fields, change)
     rest = ["captured_at", *[k for k in fields if k != "id"]]
     return (rows.groupBy("id").agg(F.min(F.struct("seq", *rest)).alias("_f"))
             .select("id", "_f.seq", *[f"_f.{c}" for c in rest]))
@@ -123,7 +126,11 @@ def order_wide(orders: DataFrame, details: DataFrame, dims: dict[str, DataFrame]
     frames keyed by ``id``. The result has the declared order-wide columns plus
     ``order_create_ts`` and per-lookup ``*_found`` flags for audits.
     """
-    j = join_order_details(orders, details, lower, upper)
+    return enrich_order_lines(join_order_details(orders, details, lower, upper), dims)
+
+
+def enrich_order_lines(j: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Dimension lookups and final columns of joined (order, line) pairs."""
     j = lookup(j, dims["user"], "user_id", "u_")
     j = lookup(j, dims["province"], "province_id", "p_")
     j = lookup(j, dims["sku"], "d_sku_id", "k_")
