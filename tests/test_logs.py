@@ -10,7 +10,7 @@ DAY_MS = 1714492800000  # 2024-05-01 00:00:00 +08:00
 
 
 def _repaired(spark, lines, mode="first_event"):
-    return L.repair_is_new(L.clean_messages(L.parse_logs(raw_logs(spark, lines))), mode=mode)
+    return L.repair_is_new(L.clean_messages(L.parse_logs(L.unique_messages(raw_logs(spark, lines)))), mode=mode)
 
 
 def test_dirty_lines_are_kept_verbatim_and_copies_count_once(spark):
@@ -18,7 +18,7 @@ def test_dirty_lines_are_kept_verbatim_and_copies_count_once(spark):
     lines = [(1, "{bad"), (2, "[1]"), (3, ""), (4, '{"ts":1}'), (5, good + " trailing"), (6, good),
              (6, good), (7, json.dumps({"common": {"mid": ""}, "ts": 1})), (8, '{"common":{"mid":"m"},"ts":"12"}'),
              (9, '{"common":{"mid":"m"},"ts":1.5}'), (10, "null")]
-    parsed = L.parse_logs(raw_logs(spark, lines))
+    parsed = L.parse_logs(L.unique_messages(raw_logs(spark, lines)))
     dirty = {r.log_offset: r.line for r in L.dirty_messages(parsed).collect()}
     assert dirty == {1: "{bad", 2: "[1]", 3: "", 4: '{"ts":1}', 5: good + " trailing",
                      7: json.dumps({"common": {"mid": ""}, "ts": 1}), 9: '{"common":{"mid":"m"},"ts":1.5}', 10: "null"}
@@ -57,7 +57,7 @@ def test_split_start_page_display(spark):
     shown = {(r.log_offset, r.position): (r.page_id, r.item) for r in
              L.explode_displays(L.page_logs(rep, with_page_only=False)).collect()}
     assert shown == {(2, 1): ("home", "7"), (2, 2): ("home", " 8"), (3, 1): (None, "7"), (3, 2): (None, " 8")}
-    kinds = clean_logs_from(L.parse_logs(raw_logs(spark, lines)), rep).groupBy("kind").count().collect()
+    kinds = clean_logs_from(L.parse_logs(L.unique_messages(raw_logs(spark, lines))), rep).groupBy("kind").count().collect()
     assert {r.kind: r["count"] for r in kinds} == {"start": 1, "page": 3, "display": 4}
 
 
@@ -95,7 +95,7 @@ def test_unique_visit_per_business_day(spark):
 def test_late_messages_match_a_running_maximum(spark):
     ts = [0, 30, 10, 25, 40, 5, 41, 80, 60]
     lines = [(o, log_line("m1", DAY_MS + t * 1000, page={"page_id": "p"})) for o, t in enumerate(ts)]
-    clean = L.clean_messages(L.parse_logs(raw_logs(spark, lines)))
+    clean = L.clean_messages(L.parse_logs(L.unique_messages(raw_logs(spark, lines))))
     expected, top = {}, None
     for o, t in enumerate(ts):
         if top is not None and (top - t) * 1000 > 11000:

@@ -14,13 +14,25 @@ from pyspark.sql import functions as F
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` bound to ``value`` once.
+
+    Catalyst inlines projected expressions into later filters and projections; binding
+    through a lambda keeps an expensive value (a JSON parse) from being recomputed for
+    every reference.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def strict_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object (white space aside), else NULL."""
     text = F.col(text) if isinstance(text, str) else text
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
-    elem = F.get(arr, 0)
-    ok = (F.array_size(arr) == 1) & F.schema_of_variant(elem).startswith("OBJECT")
-    return F.when(ok, elem)
+
+    def one_object(a):
+        elem = F.get(a, 0)
+        return F.when((F.array_size(a) == 1) & F.schema_of_variant(elem).startswith("OBJECT"), elem)
+    return let(arr, one_object)
 
 
 def _get(v: Column, path: str, type_name: str | None = None) -> Column:

@@ -46,3 +46,4 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
     if extra is not None:
         cond = cond & extra
     return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")
+

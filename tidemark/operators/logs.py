@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import BUSINESS_TZ
 from tidemark.functions.json import (
-    json_is_integral, json_long, json_present, json_string, strict_object,
+    json_is_integral, json_long, json_present, json_string, let, strict_object,
 )
 from tidemark.functions.time import local_date
 
@@ -25,34 +25,25 @@ COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
 START_FIELDS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
 PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 
-_DISPLAY_STRUCT = (
-    "transform(try_cast(try_variant_get(_v, '$.displays') as array<variant>), e -> named_struct("
-    "'display_type', try_variant_get(e, '$.display_type', 'string'), "
-    "'item', try_variant_get(e, '$.item', 'string'), "
-    "'item_type', try_variant_get(e, '$.item_type', 'string'), "
-    "'pos_id', try_variant_get(e, '$.pos_id', 'bigint'), "
-    "'display_order', try_variant_get(e, '$.order', 'bigint')))"
-)
-
+def _display(e: Column) -> Column:
+    return F.struct(json_string(e, "$.display_type").alias("display_type"), json_string(e, "$.item").alias("item"),
+                    json_string(e, "$.item_type").alias("item_type"), json_long(e, "$.pos_id").alias("pos_id"),
+                    json_long(e, "$.order").alias("display_order"))
 
-def parse_logs(raw: DataFrame) -> DataFrame:
-    """Parse every raw row; adds ``is_clean`` and typed fields (NULL for dirty rows).
 
-    Repeated offsets are not removed here; see :func:`clean_messages` and
-    :func:`dirty_messages`.
-    """
-    v = F.col("_v")
+def _fields(v: Column) -> Column:
+    """All parsed fields of one message, as a struct, from its VARIANT ``v``."""
     mid = json_string(v, "$.common.mid")
-    ts_ok = json_is_integral(v, "$.ts") | (
-        (F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant")) == "STRING")
-        & json_string(v, "$.ts").rlike("^[0-9]+$"))
+    ts_type = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
+    ts_ok = json_is_integral(v, "$.ts") | ((ts_type == "STRING") & json_string(v, "$.ts").rlike("^[0-9]+$"))
     common_ok = F.schema_of_variant(F.try_variant_get(v, "$.common", "variant")).startswith("OBJECT")
     mid_ok = (F.schema_of_variant(F.try_variant_get(v, "$.common.mid", "variant")) == "STRING") & (mid != "")
     is_clean = F.coalesce(v.isNotNull() & common_ok & mid_ok & ts_ok, F.lit(False))
     page_is_object = F.coalesce(
         F.schema_of_variant(F.try_variant_get(v, "$.page", "variant")).startswith("OBJECT"), F.lit(False))
-    cols = [
-        F.col("log_offset"), F.col("received_at"), F.col("line"), is_clean.alias("is_clean"),
+    displays = F.transform(F.try_variant_get(v, "$.displays", "variant").try_cast("array<variant>"), _display)
+    return F.struct(
+        is_clean.alias("is_clean"),
         *[json_string(v, f"$.common.{c}").alias(c) for c in COMMON_FIELDS],
         json_string(v, "$.common.is_new").alias("is_new_raw"),
         F.timestamp_millis(json_long(v, "$.ts")).alias("ts"),
@@ -62,19 +53,35 @@ def parse_logs(raw: DataFrame) -> DataFrame:
         page_is_object.alias("has_page"),
         *[json_string(v, f"$.page.{c}").alias(c) for c in PAGE_FIELDS[:-1]],
         json_long(v, "$.page.during_time").alias("during_time"),
-        F.expr(_DISPLAY_STRUCT).alias("displays"),
-    ]
-    return raw.select("log_offset", "received_at", "line", strict_object("line").alias("_v")).select(*cols)
+        displays.alias("displays"))
+
+
+def unique_messages(raw: DataFrame) -> DataFrame:
+    """One row per raw message: rows repeating an offset are identical copies (hash distinct)."""
+    return raw.select("log_offset", "received_at", "line").distinct()
+
+
+def parse_logs(raw: DataFrame) -> DataFrame:
+    """Parse every row; adds ``is_clean`` and typed fields (NULL for dirty rows).
+
+    Rows are taken as given; apply :func:`unique_messages` first to drop offset copies
+    (its shuffle also spreads the parse over all tasks). The text is parsed once per row.
+    """
+    # Exploding a one-element array stops later filters from being pushed below the
+    # parse and re-evaluating it.
+    parsed = F.explode(F.array(let(strict_object("line"), _fields)))
+    return raw.select("log_offset", "received_at", "line", parsed.alias("_p")).select(
+        "log_offset", "received_at", "line", "_p.*")
 
 
 def clean_messages(parsed: DataFrame) -> DataFrame:
-    """One row per clean message (offset copies removed), without the raw line."""
-    return parsed.filter("is_clean").drop("line", "is_clean").dropDuplicates(["log_offset"])
+    """Clean messages, without the raw line."""
+    return parsed.filter("is_clean").drop("line", "is_clean")
 
 
 def dirty_messages(parsed: DataFrame) -> DataFrame:
-    """One row per dirty message: ``log_offset`` and the line exactly as received."""
-    return parsed.filter(~F.col("is_clean")).select("log_offset", "line").dropDuplicates(["log_offset"])
+    """Dirty messages: ``log_offset`` and the line exactly as received."""
+    return parsed.filter(~F.col("is_clean")).select("log_offset", "line")
 
 
 def repair_is_new(clean: DataFrame, mode: str = "first_event", order: str = "time",

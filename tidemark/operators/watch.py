@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import json_int, json_string, strict_object
+from tidemark.functions.json import json_int, json_string, let, strict_object
 from tidemark.operators.common import join_small
 
 EVENT_COLUMNS = ["event_offset", "user_id", "event_time", "event_type", "product_id"]
@@ -17,12 +17,13 @@ def parse_events(raw: DataFrame) -> DataFrame:
     ``product_id`` is ``productID`` as an integer (quoted digits accepted); absent, null
     or non-numeric gives 0. ``event_time`` stays text.
     """
-    v = strict_object(F.col("line"))
-    return (raw.select("event_offset", v.alias("_v")).filter(F.col("_v").isNotNull())
-            .select("event_offset", json_string(F.col("_v"), "$.userID").alias("user_id"),
-                    json_string(F.col("_v"), "$.eventTime").alias("event_time"),
-                    json_string(F.col("_v"), "$.eventType").alias("event_type"),
-                    F.coalesce(json_int(F.col("_v"), "$.productID"), F.lit(0)).alias("product_id")))
+    def fields(v):
+        return F.struct(v.isNotNull().alias("ok"), json_string(v, "$.userID").alias("user_id"),
+                        json_string(v, "$.eventTime").alias("event_time"),
+                        json_string(v, "$.eventType").alias("event_type"),
+                        F.coalesce(json_int(v, "$.productID"), F.lit(0)).alias("product_id"))
+    return (raw.select("event_offset", let(strict_object(F.col("line")), fields).alias("_e"))
+            .filter("_e.ok").select("event_offset", "_e.user_id", "_e.event_time", "_e.event_type", "_e.product_id"))
 
 
 def allowlist_enrich(events: DataFrame, users: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tidemark.sources.tables import read_table
 
 
 def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
-    return L.parse_logs(read_table(spark, base, "app_log"))
+    return L.parse_logs(L.unique_messages(read_table(spark, base, "app_log")))
 
 
 def repaired_logs(spark: SparkSession, base: str, mode: str = "first_event") -> DataFrame:
@@ -113,7 +113,7 @@ def bounce_detail(spark: SparkSession, base: str, within: str = "10 seconds") ->
 
 def archive_rows(raw: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Raw messages with their arrival day ``dt`` in ``tz``; nothing parsed or dropped."""
-    return (raw.dropDuplicates(["log_offset"])
+    return (L.unique_messages(raw)
             .select(local_date(F.col("received_at"), tz).alias("dt"), "log_offset", "line"))
 
 
