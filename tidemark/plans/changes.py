@@ -9,6 +9,30 @@ from tidemark.operators import changes as C
 from tidemark.sources.tables import read_table
 
 ENVELOPE = ["seq", "database", "table_name", "type", "before", "after"]
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the envelope:
+# per seq the earliest-captured record, ties broken the same way as the Spark job.
+CAPTURE_CHANGES_SQL = """
+WITH env AS (
+  SELECT seq, split_part(topic, '.', 2) AS database, split_part(topic, '.', 3) AS table_name,
+         CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' WHEN 'd' THEN 'delete' WHEN 'r' THEN 'read' END AS type,
+         coalesce(before, '{}') AS before, coalesce(after, '{}') AS after, source_ts, captured_at, op
+  FROM binlog_events {where})
+SELECT seq, database, table_name, type, before, after FROM (
+  SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at, database, table_name, type, before, after,
+                                                        source_ts) AS rn
+  FROM env)
+WHERE rn = 1
+"""
+CAPTURE_ALL_SQL = CAPTURE_CHANGES_SQL.replace("{where}", "")
+CAPTURE_FROM_LATEST_SQL = CAPTURE_CHANGES_SQL.replace("{where}", "WHERE op <> 'r'")
+
+# Reference SQL for the rules in force at the end of the rule feed.
+CURRENT_RULES_SQL = """
+SELECT source_table, operate_type, sink_type, sink_table, sink_columns, sink_pk, sink_extend FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_table, operate_type ORDER BY seq DESC) AS rn FROM rule_changes)
+WHERE rn = 1 AND op <> 'd'
+"""
 ROUTED = ["seq", "sink_type", "sink_table", "table_name", "type", "data"]
 
 
