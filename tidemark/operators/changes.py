@@ -37,13 +37,20 @@ def envelope(raw: DataFrame) -> DataFrame:
         "source_ts", "captured_at")
 
 
-def normalize_changes(raw: DataFrame, snapshot: bool = True) -> DataFrame:
+def normalize_changes(raw: DataFrame, snapshot: bool = True, databases: list[str] | None = None,
+                      tables: list[str] | None = None) -> DataFrame:
     """One envelope per change: database, table_name, type, before and after as JSON text.
 
     A missing image becomes ``{}``. Records sharing a seq collapse to the earliest
-    captured one. ``snapshot=False`` leaves out snapshot reads (log-only start).
+    captured one. ``snapshot=False`` leaves out snapshot reads (log-only start);
+    ``databases`` and ``tables`` restrict the capture (the filter reaches the scan).
     """
     src = raw if snapshot else raw.filter(F.col("op") != "r")
+    parts = F.split(F.col("topic"), "\\.", -1)
+    if databases:
+        src = src.filter(F.try_element_at(parts, F.lit(2)).isin(*databases))
+    if tables:
+        src = src.filter(F.try_element_at(parts, F.lit(3)).isin(*tables))
     # Replays are captured later than the original, so the earliest capture wins;
     # the struct order makes the choice deterministic even when records conflict.
     fields = ["captured_at", "database", "table_name", "type", "before", "after", "source_ts"]

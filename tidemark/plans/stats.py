@@ -149,3 +149,19 @@ def spu_comment_ratio(spark: SparkSession, base: str) -> DataFrame:
     named = lookup(agg, w.dims["spu"], "spu_id", "s_")
     return named.select("spu_id", F.col("s_spu_name").alias("spu_name"), "comments", "good_comments",
                         (F.col("good_comments") / F.col("comments")).alias("good_ratio"))
+
+
+def hourly_product_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Product statistics per business hour (the offset zone keeps hours epoch-aligned)."""
+    return product_summary(spark, base, "1 hour")
+
+
+def province_payment_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Paid amount, paid orders and paying buyers per province and payment day."""
+    pw = Warehouse(spark, base).payment_wide
+    return (pw.withColumn("pay_date", local_date(F.col("payment_event_ts")))
+            .groupBy("pay_date", "province_id")
+            .agg(F.max("province_name").alias("province_name"),
+                 F.sum("split_total_amount").cast("decimal(26,2)").alias("paid_amount"),
+                 F.countDistinct("order_id").alias("paid_orders"),
+                 F.countDistinct("user_id").alias("buyers")))

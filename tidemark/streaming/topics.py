@@ -51,3 +51,18 @@ def run_available(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(str(exc))
+
+
+def topic_table(spark: SparkSession, path: str, schema: StructType | str, name: str, time_expr: str,
+                delay: str = "1 second", time_col: str = "rt") -> DataFrame:
+    """Declare a JSON-lines topic as a SQL table with a computed event time and watermark.
+
+    Each line is parsed with ``schema``; ``time_expr`` (SQL over its columns) becomes
+    ``time_col``, watermarked ``delay`` behind the newest value. The stream is registered
+    as temporary view ``name`` for ``spark.sql``.
+    """
+    from pyspark.sql import functions as F
+    rows = (spark.readStream.text(path).select(F.from_json("value", schema).alias("_r")).select("_r.*")
+            .withColumn(time_col, F.expr(time_expr)).withWatermark(time_col, delay))
+    rows.createOrReplaceTempView(name)
+    return rows
