@@ -1,7 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
-
 from tests.conftest import binlog, rule_feed
 from tidemark.operators import changes as C
 

@@ -1,7 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
-
 from tests.conftest import log_line, raw_logs
 from tidemark.operators import logs as L
 from tidemark.plans.logs import clean_logs_from

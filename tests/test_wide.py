@@ -23,14 +23,13 @@ def test_payment_interval_looks_back_fifteen_minutes(spark):
                                  "id long, order_id long, user_id long, total_amount string, subject string, "
                                  "payment_type string, create_time string, callback_time string, event_ts timestamp")
     pays = pays.withColumn("total_amount", F.col("total_amount").cast("decimal(16,2)"))
-    cols = {c: F.lit(None) for c in W.ORDER_WIDE_COLUMNS}
     wide = spark.createDataFrame([(d, 7, _ts(s)) for d, s in [(1, 99), (2, 100), (3, 1005), (4, 1006)]],
                                  "detail_id long, order_id long, order_create_ts timestamp")
     for c in W.ORDER_WIDE_COLUMNS:
         if c not in wide.columns:
             wide = wide.withColumn(c, F.lit(None).cast("string"))
-    got = sorted(r.detail_id for r in W.payment_wide(pays.withColumnRenamed("x", "x"), wide).collect())
-    assert got == [2, 3] and cols
+    got = sorted(r.detail_id for r in W.payment_wide(pays, wide).collect())
+    assert got == [2, 3]
 
 
 def test_lookup_keeps_rows_with_missing_keys(spark):

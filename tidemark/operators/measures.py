@@ -70,10 +70,12 @@ def _product(source, frame, sku, ts, set_):
 def product_measures(pages: DataFrame, displays: DataFrame, routed: DataFrame, order_wide: DataFrame,
                      payment_wide: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Clicks, displays, favourites, carts, orders, payments, refunds and comments per SKU."""
-    clicks = pages.filter((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"))
-    clicks = _product("click", clicks, sku_from_item(F.col("item")), F.col("ts"), {"click_ct": F.lit(1)})
-    shown = displays.filter(F.col("item_type") == "sku_id")
-    shown = _product("display", shown, sku_from_item(F.col("item")), F.col("ts"), {"display_ct": F.lit(1)})
+    # Clicks and displays name their SKU in free text; items that are not an id are skipped.
+    item_sku = sku_from_item(F.col("item"))
+    clicks = pages.filter((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id") & item_sku.isNotNull())
+    clicks = _product("click", clicks, item_sku, F.col("ts"), {"click_ct": F.lit(1)})
+    shown = displays.filter((F.col("item_type") == "sku_id") & item_sku.isNotNull())
+    shown = _product("display", shown, item_sku, F.col("ts"), {"display_ct": F.lit(1)})
 
     def topic(name):
         return routed.filter(F.col("sink_table") == name)

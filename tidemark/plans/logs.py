@@ -67,31 +67,41 @@ def display_logs(spark: SparkSession, base: str) -> DataFrame:
     return displays(spark, base).drop("ts")
 
 
-def clean_logs_from(parsed: DataFrame, repaired: DataFrame) -> DataFrame:
-    """All outputs of log cleaning as one tagged table (kind: dirty, start, page, display)."""
+def clean_logs_from(parsed: DataFrame, repaired: DataFrame | None = None) -> DataFrame:
+    """All outputs of log cleaning as one tagged table (kind: dirty, start, page, display).
+
+    One pass over the messages: each message yields its own row (dirty, start or page)
+    followed by one row per display when it is a page log. ``repaired`` may pass clean
+    messages whose ``is_new`` is already repaired; by default the repair runs here.
+    """
     cols = ["kind", "log_offset", "position", "mid", "ts", "is_new", "page_id", "line"]
-    dirty = (L.dirty_messages(parsed)
-             .select(F.lit("dirty").alias("kind"), "log_offset", F.lit(None).cast("int").alias("position"),
-                     F.lit(None).cast("string").alias("mid"), F.lit(None).cast("timestamp").alias("ts"),
-                     F.lit(None).cast("string").alias("is_new"), F.lit(None).cast("string").alias("page_id"),
-                     "line"))
-    records = repaired.select(
-        F.when(F.col("is_start"), "start").otherwise("page").alias("kind"), "log_offset",
-        F.lit(None).cast("int").alias("position"), "mid", "ts", "is_new",
-        F.when(~F.col("is_start"), F.col("page_id")).alias("page_id"),
-        F.lit(None).cast("string").alias("line"))
-    shown = (L.explode_displays(L.page_logs(repaired, with_page_only=False))
-             .select(F.lit("display").alias("kind"), "log_offset", "position",
-                     F.lit(None).cast("string").alias("mid"), F.lit(None).cast("timestamp").alias("ts"),
-                     F.lit(None).cast("string").alias("is_new"), "page_id",
-                     F.lit(None).cast("string").alias("line")))
-    return dirty.unionByName(records).unionByName(shown).select(*cols)
+    if repaired is None:
+        msgs = L.repair_is_new(parsed.filter("is_clean")).unionByName(
+            parsed.filter(~F.col("is_clean")).withColumn("is_new", F.lit(None).cast("string")))
+    else:
+        msgs = repaired.withColumn("is_clean", F.lit(True)).withColumn("line", F.lit(None).cast("string")).unionByName(
+            parsed.filter(~F.col("is_clean")).withColumn("is_new", F.lit(None).cast("string")),
+            allowMissingColumns=True)
+    clean, start = F.col("is_clean"), F.col("is_start")
+    kind = F.when(~clean, "dirty").when(start, "start").otherwise("page")
+    own = F.struct(kind.alias("kind"), F.lit(None).cast("int").alias("position"),
+                   F.when(clean, F.col("mid")).alias("mid"), F.when(clean, F.col("ts")).alias("ts"),
+                   F.when(clean, F.col("is_new")).alias("is_new"),
+                   F.when(clean & ~start, F.col("page_id")).alias("page_id"),
+                   F.when(~clean, F.col("line")).alias("line"))
+    listed = clean & ~start & F.col("displays").isNotNull()
+    shown = F.transform(F.when(listed, F.col("displays")).otherwise(F.array()), lambda d, i: F.struct(
+        F.lit("display").alias("kind"), (i + 1).cast("int").alias("position"), F.lit(None).cast("string").alias("mid"),
+        F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("string").alias("is_new"),
+        F.col("page_id").alias("page_id"), F.lit(None).cast("string").alias("line")))
+    rows = msgs.select("log_offset", F.explode(F.concat(F.array(own), shown)).alias("_o"))
+    return rows.select("_o.kind", "log_offset", "_o.position", "_o.mid", "_o.ts", "_o.is_new", "_o.page_id",
+                       "_o.line").select(*cols)
 
 
 def clean_logs(spark: SparkSession, base: str) -> DataFrame:
     """Whole cleaning job: dirty, start, page and display outputs in one table."""
-    parsed = parsed_logs(spark, base)
-    return clean_logs_from(parsed, L.repair_is_new(L.clean_messages(parsed)))
+    return clean_logs_from(parsed_logs(spark, base))
 
 
 def entry_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tidemark.operators import summaries as S
 from tidemark.operators.wide import lookup
 from tidemark.plans.logs import parsed_logs
 from tidemark.plans.wide import Warehouse
+from tidemark.session import materialize
 
 # Relative standard error of the approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
@@ -23,7 +24,9 @@ class Logs:
 
     def __init__(self, spark: SparkSession, base: str):
         self.parsed = parsed_logs(spark, base)
-        self.repaired = L.repair_is_new(L.clean_messages(self.parsed))
+        # Pages, entries, visits, bounces and displays all branch from the repaired
+        # messages, so they are written once.
+        self.repaired = materialize(L.repair_is_new(L.clean_messages(self.parsed)), "repaired_logs")
         self.pages = L.page_logs(self.repaired)
         self.entries = L.entry_pages(self.pages)
         self.visits = L.unique_visits(self.entries)

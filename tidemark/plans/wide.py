@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import parse_object_map
 from tidemark.operators import changes as C
 from tidemark.operators import wide as W
 from tidemark.plans import changes as PC
+from tidemark.session import materialize
 
 ORDER_COLUMNS = list(W.ORDER_FIELDS) + ["create_ts", "create_date", "create_hour"]
 DETAIL_COLUMNS = list(W.DETAIL_FIELDS) + ["create_ts"]
@@ -17,8 +19,8 @@ PAYMENT_COLUMNS = list(W.PAYMENT_FIELDS) + ["event_ts"]
 class Warehouse:
     """The routed change feed of one input folder and the frames derived from it.
 
-    Frames are built lazily and shared, so one query plan reuses the same routing
-    and dimension aggregates (Spark reuses identical exchanges).
+    Frames are built lazily; the ones several branches read are materialised once
+    in the checkpoint folder (see :func:`tidemark.session.materialize`).
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -32,12 +34,19 @@ class Warehouse:
 
     @property
     def routed(self) -> DataFrame:
-        return self._get("routed", lambda: PC.routed(self.spark, self.base))
+        """Routed changes, written once and shared by every fact and dimension branch."""
+        def build():
+            cols = ["seq", "sink_type", "sink_table", "table_name", "type", "data", "source_ts", "captured_at"]
+            table = materialize(PC.routed(self.spark, self.base).select(*cols), "routed")
+            return table.withColumn("data_map", parse_object_map(F.col("data")))
+        return self._get("routed", build)
 
     @property
     def upserts(self) -> DataFrame:
-        return self._get("upserts", lambda: C.upsert_dimensions(
-            self.routed.filter(F.col("sink_type") == C.DIMENSION_SINK), PC.dimension_schemas(self.spark, self.base)))
+        """Current dimension cells, written once and read by every lookup."""
+        return self._get("upserts", lambda: materialize(C.upsert_dimensions(
+            self.routed.filter(F.col("sink_type") == C.DIMENSION_SINK),
+            PC.dimension_schemas(self.spark, self.base)), "dimension_cells"))
 
     def dim(self, spec) -> DataFrame:
         table, columns = spec
@@ -65,7 +74,8 @@ class Warehouse:
 
     @property
     def order_wide(self) -> DataFrame:
-        return self._get("order_wide", lambda: W.order_wide(self.orders, self.details, self.dims))
+        return self._get("order_wide", lambda: materialize(
+            W.order_wide(self.orders, self.details, self.dims), "order_wide"))
 
     @property
     def payment_wide(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,3 +39,30 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder")
     return path.rstrip("/")
+
+
+def shared_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder when one is configured, else None."""
+    try:
+        return work_dir(spark)
+    except RuntimeError:
+        return None
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where several branches of one job read the same intermediate (the routed
+    change feed, dimension cells, repaired logs, order-wide lines): the branches then
+    scan one table, with column pruning, filter pushdown and real size statistics,
+    instead of each recomputing the lineage. Lineage is cut, so a lost executor costs a
+    re-read, not a recomputation. Without a checkpoint folder the frame is returned
+    as it is.
+    """
+    spark = df.sparkSession
+    root = shared_dir(spark)
+    if root is None:
+        return df
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from tidemark import BUSINESS_TZ
 from tidemark.functions.time import local_date
 from tidemark.operators import logs as L
-from tidemark.plans.logs import PAGE_COLUMNS
 from tidemark.streaming.topics import for_each_batch, read_batches, write_batch
 
 DEDUPE_DELAY = "10 minutes"
@@ -176,6 +175,3 @@ def bounce_detail_stream(pages: DataFrame, out: str, checkpoint: str, within_ms:
         _bounce_decider(within_ms), BOUNCE_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
     return for_each_batch(found, lambda b, i: write_batch(b, out, i), checkpoint, "bounce_detail")
 
-
-def page_topic_columns() -> list[str]:
-    return PAGE_COLUMNS

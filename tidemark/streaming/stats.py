@@ -54,6 +54,3 @@ def tap(df: DataFrame, label: str, rows: int = 20) -> None:
     print(f"== {label}")
     df.show(rows, truncate=False)
 
-
-def add_label(df: DataFrame, label: str) -> DataFrame:
-    return df.withColumn("label", F.lit(label))
