@@ -48,3 +48,24 @@ def test_clean_logs_stream_repairs_by_arrival(spark, tables):
     assert got.drop("is_new").exceptAll(want.drop("is_new")).count() == 0
     claims = got.filter(F.col("is_new") == "1").groupBy("mid").count()
     assert claims.filter("count > 1").count() == 0
+
+
+def test_clean_logs_stream_resumes_after_a_stop(spark, tables):
+    """Input arrives in two parts; the second run resumes from the first run's checkpoint."""
+    root = f"{work_dir(spark)}/t-{uuid.uuid4().hex[:6]}"
+    raw = read_table(spark, tables, "app_log")
+    cut = raw.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY log_offset)")).first()[0]
+    first, second = raw.filter(F.col("log_offset") <= cut), raw.filter(F.col("log_offset") > cut)
+    _topic(spark, first, "log_offset", f"{root}/raw/part=1", 2)
+    topic = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(f"{root}/raw")
+    run_available(SL.clean_logs_stream(topic, f"{root}/out", f"{root}/ckpt"))
+    _topic(spark, second, "log_offset", f"{root}/raw/part=2", 2)
+    run_available(SL.clean_logs_stream(topic, f"{root}/out", f"{root}/ckpt"))
+    kinds = ["dirty", "start", "page", "display"]
+    schemas = {k: spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/out/{k}").schema for k in kinds}
+    got = SL.clean_logs_result(spark, f"{root}/out", schemas)
+    want = PL.clean_logs(spark, tables)
+    assert got.count() == want.count()
+    assert got.drop("is_new").exceptAll(want.drop("is_new")).count() == 0
+    assert got.filter(F.col("is_new") == "1").groupBy("mid").count().filter("count > 1").count() == 0
