@@ -25,3 +25,11 @@ def test_keep_columns_is_exact_and_untrimmed(spark):
     assert out == '{"id":1}'
     one = df.select(map_get(parse_object_map(F.col("t")), "b", "bigint").alias("b")).first().b
     assert one == 3
+
+
+def test_camel_case_and_fill_missing(spark):
+    from tidemark.functions.text import camel_case_columns, fill_missing
+    df = spark.createDataFrame([(1, None, "a", "b")], "Sku_ID long, sku_name string, o_sku_name string, x string")
+    assert camel_case_columns(df.select("Sku_ID", "sku_name")).columns == ["skuId", "skuName"]
+    filled = fill_missing(df, "o_", ["sku_name"]).first()
+    assert filled.sku_name == "a" and "o_sku_name" not in filled.asDict()

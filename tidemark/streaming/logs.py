@@ -151,9 +151,13 @@ def _bounce_decider(within_ms: int):
                     elif r["is_entry"]:
                         out.append({**prev, "mid": mid, "reason": "entry"})
                 prev = r
-            state.update(tuple(prev[c] for c in _PENDING))
+            # Only an entry waits for a decision; a device whose last page is not an
+            # entry keeps no state.
             if prev["is_entry"]:
+                state.update(tuple(prev[c] for c in _PENDING))
                 state.setTimeoutTimestamp(int(pd.Timestamp(prev["ts"]).value // 10**6) + within_ms)
+            elif state.exists:
+                state.remove()
         if out:
             yield pd.DataFrame(out)[["log_offset", "mid", "ts", "ch", "vc", "ar", "is_new", "reason"]]
     return decide
