@@ -51,6 +51,19 @@ def capture_changes_from_latest(spark: SparkSession, base: str) -> DataFrame:
     return changes(spark, base, snapshot=False).select(*ENVELOPE)
 
 
+# Reference SQL for the dimension schemas: the first hbase rule change (least seq) of each
+# sink table fixes its column list; the key is sink_pk, or id.
+DIMENSION_TABLES_SQL = """
+WITH first_rule AS (
+  SELECT sink_table, string_split(sink_columns, ',') AS cols, coalesce(sink_pk, 'id') AS pk FROM (
+    SELECT *, row_number() OVER (PARTITION BY sink_table ORDER BY seq) AS rn FROM rule_changes
+    WHERE sink_type = 'hbase' AND op IN ('c', 'u', 'r'))
+  WHERE rn = 1)
+SELECT sink_table, cols[i] AS column_name, CAST(i AS INTEGER) AS position, cols[i] = pk AS is_key
+FROM first_rule, LATERAL (SELECT unnest(generate_series(1, len(cols))) AS i)
+"""
+
+
 def rule_changes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "rule_changes")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -66,3 +67,20 @@ def topic_table(spark: SparkSession, path: str, schema: StructType | str, name:
             .withColumn(time_col, F.expr(time_expr)).withWatermark(time_col, delay))
     rows.createOrReplaceTempView(name)
     return rows
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int):
+    """Start streaming queries inside this block with ``partitions`` shuffle/state partitions.
+
+    A query copies the session configuration when it starts and keeps its state
+    partition count for life (it is recorded in the checkpoint), so the setting only
+    needs to hold while ``start()`` runs; the session's own value is restored after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
