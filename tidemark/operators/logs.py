@@ -169,23 +169,25 @@ def unique_visits(entries: DataFrame, tz: str = BUSINESS_TZ, order: str = "time"
 def next_page(pages: DataFrame, bucket: str = "10 minutes") -> DataFrame:
     """Add ``next_ts`` and ``next_is_entry``: the device's next page in (ts, offset) order.
 
-    Pages are windowed per (device, time bucket); the last page of a bucket takes the
-    first page of the device's next non-empty bucket from a small per-bucket table.
-    The answer does not depend on ``bucket``; only the task sizes do.
+    Pages are windowed per (device, time bucket); a page with no successor in its bucket
+    takes the first page of the device's next non-empty bucket from a small per-bucket
+    table. The window leaves pages partitioned by (device, bucket), so the per-bucket
+    table is built and joined back without moving the pages again. The answer does not
+    depend on ``bucket``; only the task sizes do.
     """
     bucket_ms = F.expr(f"unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {bucket})")
     p = pages.withColumn("_b", F.floor(F.unix_millis("ts") / bucket_ms))
     order = Window.partitionBy("mid", "_b").orderBy("ts", "log_offset")
-    p = (p.withColumn("next_ts", F.lead("ts").over(order))
-         .withColumn("next_is_entry", F.lead("is_entry").over(order)))
+    p = (p.withColumn("_lts", F.lead("ts").over(order))
+         .withColumn("_le", F.lead("is_entry").over(order)))
     firsts = (p.groupBy("mid", "_b").agg(F.min(F.struct("ts", "is_entry")).alias("_f"))
               .withColumn("_nf", F.lead("_f").over(Window.partitionBy("mid").orderBy("_b")))
               .select("mid", "_b", F.col("_nf.ts").alias("_nts"), F.col("_nf.is_entry").alias("_ne")))
-    inner = p.filter(F.col("next_ts").isNotNull())
-    last = (p.filter(F.col("next_ts").isNull()).drop("next_ts", "next_is_entry")
-            .join(firsts, ["mid", "_b"], "left")
-            .withColumnRenamed("_nts", "next_ts").withColumnRenamed("_ne", "next_is_entry"))
-    return inner.unionByName(last).drop("_b")
+    inner = F.col("_lts").isNotNull()
+    return (p.join(firsts, ["mid", "_b"], "left")
+            .withColumn("next_ts", F.when(inner, F.col("_lts")).otherwise(F.col("_nts")))
+            .withColumn("next_is_entry", F.when(inner, F.col("_le")).otherwise(F.col("_ne")))
+            .drop("_b", "_lts", "_le", "_nts", "_ne"))
 
 
 def bounces(pages: DataFrame, within: str = "10 seconds", bucket: str = "10 minutes") -> DataFrame:

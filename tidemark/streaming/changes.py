@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators import changes as C
-from tidemark.streaming.topics import for_each_batch, read_batches, write_batch
+from tidemark.streaming.topics import for_each_batch, is_complete, list_dirs, read_batches, write_batch
 
 DEDUPE_DELAY = "1 hour"
 ENVELOPE = ["seq", "database", "table_name", "type", "before", "after", "source_ts", "captured_at"]
@@ -56,28 +56,13 @@ def route_database_stream(spark: SparkSession, changes: DataFrame, rule_log: str
     return for_each_batch(changes, sink, checkpoint, "route_database")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 SNAPSHOT_SCHEMA = "sink_table string, id string, column_name string, value string, seq long"
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete dimension snapshot under ``root`` (``v=<batch id>`` folders)."""
-    done = sorted((int(d[2:]) for d in _list_dirs(spark, root) if d.startswith("v=")
-                   and _complete(spark, f"{root}/{d}")), reverse=True)
+    done = sorted((int(d[2:]) for d in list_dirs(spark, root) if d.startswith("v=")
+                   and is_complete(spark, f"{root}/{d}")), reverse=True)
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/v={done[0]}") if done else None
 
 
@@ -85,7 +70,7 @@ def ensure_dimensions(spark: SparkSession, schemas: DataFrame, root: str) -> Non
     """Create missing dimension tables from their rules; existing ones are never altered."""
     path = f"{root}/tables"
     cols = ["sink_table", "column_name", "position", "is_key", "sink_extend"]
-    if _list_dirs(spark, path):
+    if list_dirs(spark, path):
         existing = spark.read.parquet(path).select("sink_table").distinct()
         schemas = schemas.join(existing, "sink_table", "left_anti")
     schemas.select(*cols).write.mode("append").partitionBy("sink_table").parquet(path)
@@ -102,7 +87,7 @@ def dimension_upsert_stream(spark: SparkSession, dims: DataFrame, schemas: DataF
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = f"{root}/snapshots/v={batch_id}"
-        if _complete(spark, target):
+        if is_complete(spark, target):
             return
         routed = batch.withColumn("data_map", F.try_parse_json("data").try_cast("map<string,variant>"))
         cells = C.dimension_cells(routed, schemas)

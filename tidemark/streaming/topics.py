@@ -18,16 +18,37 @@ def read_topic(spark: SparkSession, path: str, schema: StructType, files_per_bat
     return reader.parquet(path)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (any Hadoop file system); empty when absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to ``<root>/batch=<id>``, replacing a partial earlier attempt.
+    """Write one micro-batch to ``<root>/batch=<id>`` exactly once.
 
-    A re-run of the same batch id after a failure overwrites the same folder, so the
-    sink is idempotent per batch.
+    A batch whose folder already committed is skipped, so replaying a batch after a
+    restart writes nothing twice; an uncommitted folder left by a failed attempt of the
+    same batch is replaced.
     """
+    target = f"{root}/batch={batch_id}"
+    if is_complete(df.sparkSession, target):
+        return
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(f"{root}/batch={batch_id}")
+    w.parquet(target)
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
