@@ -26,7 +26,10 @@ def tables():
 
 
 def raw_logs(spark, lines):
-    """Raw log rows ``(log_offset, received_at, line)`` from (offset, line) pairs."""
+    """Raw log rows ``(log_offset, received_at, line)`` from (offset, line) pairs.
+
+    All devices, users and events in these helpers are made up for the tests.
+    """
     rows = [(o, T0 + timedelta(seconds=o), ln) for o, ln in lines]
     return spark.createDataFrame(rows, "log_offset long, received_at timestamp, line string")
 

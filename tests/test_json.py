@@ -4,6 +4,7 @@ from tidemark.functions.json import json_decimal, json_long, map_get, object_key
 
 
 def test_strict_object_accepts_only_one_object(spark):
+    # Made-up texts, most of them deliberately malformed.
     texts = ['{"a":1}', '  {"a":1}  ', '{"a":1} trailing', '{"a":1}}', '{"a":1},{"b":2}', "", "  ", "[1]", "null",
              "{'a':1}", '{"a":', "7"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -12,6 +12,7 @@ def _repaired(spark, lines, mode="first_event"):
 
 
 def test_dirty_lines_are_kept_verbatim_and_copies_count_once(spark):
+    # Malformed lines made up for the test: truncated, non-object, empty, missing fields.
     good = log_line("m1", DAY_MS, page={"page_id": "home"})
     lines = [(1, "{bad"), (2, "[1]"), (3, ""), (4, '{"ts":1}'), (5, good + " trailing"), (6, good),
              (6, good), (7, json.dumps({"common": {"mid": ""}, "ts": 1})), (8, '{"common":{"mid":"m"},"ts":"12"}'),
