@@ -69,3 +69,16 @@ def test_clean_logs_stream_resumes_after_a_stop(spark, tables):
     assert got.count() == want.count()
     assert got.drop("is_new").exceptAll(want.drop("is_new")).count() == 0
     assert got.filter(F.col("is_new") == "1").groupBy("mid").count().filter("count > 1").count() == 0
+
+
+def test_routing_waits_for_rules(spark):
+    from tidemark.streaming.changes import wait_for_rules
+    root = f"{work_dir(spark)}/t-{uuid.uuid4().hex[:6]}/rules"
+    try:
+        wait_for_rules(spark, root, 0.0, 0.0)
+        raised = False
+    except RuntimeError:
+        raised = True
+    assert raised
+    spark.range(1).write.parquet(f"{root}/batch=0")
+    wait_for_rules(spark, root, 0.0, 0.0)

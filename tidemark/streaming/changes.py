@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,16 +36,31 @@ def rules_stream(rule_changes: DataFrame, out: str, checkpoint: str):
     return for_each_batch(rule_changes, lambda b, i: write_batch(b, out, i), checkpoint, "rule_log")
 
 
+def wait_for_rules(spark: SparkSession, rule_log: str, wait_s: float, poll_s: float = 5.0) -> None:
+    """Block until the rule log holds a committed batch; raise after ``wait_s`` seconds.
+
+    Raising fails the micro-batch before anything is written, so after a restart the
+    same changes are routed again once the rules are there.
+    """
+    deadline = time.monotonic() + wait_s
+    while not any(d.startswith("batch=") and is_complete(spark, f"{rule_log}/{d}") for d in list_dirs(spark, rule_log)):
+        if time.monotonic() >= deadline:
+            raise RuntimeError(f"no rule snapshot under {rule_log}; changes are not routed without rules")
+        time.sleep(poll_s)
+
+
 def route_database_stream(spark: SparkSession, changes: DataFrame, rule_log: str, rule_schema: StructType,
-                          out: str, checkpoint: str):
+                          out: str, checkpoint: str, rules_wait_s: float = 300.0):
     """Start routing over an envelope stream.
 
-    Every micro-batch re-reads the rule log, so rule changes apply to changes whose
-    source time is at or after theirs, without a restart. Facts go to
+    No change is routed before the rule snapshot is loaded: each micro-batch waits for a
+    committed rule batch. Every micro-batch re-reads the rule log, so rule changes apply
+    to changes whose source time is at or after theirs, without a restart. Facts go to
     ``out/facts/sink_table=<topic>``, dimension rows to ``out/dims``, the rest to
     ``out/unrouted``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        wait_for_rules(spark, rule_log, rules_wait_s)
         rules = read_batches(spark, rule_log, rule_schema)
         routed = C.route_changes(batch, rules).persist()
         keep = ["seq", "sink_type", "sink_table", "table_name", "type", "data", "source_ts", "captured_at"]
