@@ -121,6 +121,14 @@ def bounce_detail(spark: SparkSession, base: str, within: str = "10 seconds") ->
     return bounce_facts(spark, base, within).select("log_offset", "mid", "ts", "ch", "is_new", "reason")
 
 
+# Reference SQL (DuckDB dialect) for the archive: one row per message with its arrival day
+# at UTC+08:00.
+ARCHIVE_SQL = """
+SELECT DISTINCT CAST((received_at AT TIME ZONE 'UTC') + INTERVAL 8 HOUR AS DATE) AS dt, log_offset, line
+FROM app_log
+"""
+
+
 def archive_rows(raw: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Raw messages with their arrival day ``dt`` in ``tz``; nothing parsed or dropped."""
     return (L.unique_messages(raw)
