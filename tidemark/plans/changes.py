@@ -112,6 +112,25 @@ def changelog_current_rows(spark: SparkSession, base: str) -> DataFrame:
     return C.current_rows(changes(spark, base))
 
 
+# Reference SQL for orders per creation day and current status: the envelope above, the
+# latest change per order id, deletes dropped.
+ORDER_STATUS_DAILY_SQL = "WITH envelope AS (" + CAPTURE_ALL_SQL + """),
+keyed AS (
+  SELECT seq, type, after,
+         TRY_CAST(json_extract_string(CASE WHEN type = 'delete' THEN before ELSE after END, '$.id') AS BIGINT) AS id
+  FROM envelope WHERE table_name = 'order_info'),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM keyed)
+  WHERE rn = 1 AND type <> 'delete')
+SELECT CASE WHEN try_strptime(json_extract_string(after, '$.create_time'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            THEN substr(json_extract_string(after, '$.create_time'), 1, 10) END AS create_date,
+       json_extract_string(after, '$.order_status') AS order_status,
+       count(*) AS orders,
+       CAST(sum(TRY_CAST(json_extract_string(after, '$.total_amount') AS DECIMAL(16,2))) AS DECIMAL(26,2)) AS amount
+FROM latest GROUP BY ALL
+"""
+
+
 def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
     """Live orders per creation day and current status, with their amount."""
     rows = changelog_current_rows(spark, base).filter(F.col("table_name") == "order_info")
