@@ -41,28 +41,34 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder when one is configured, else None."""
-    try:
-        return work_dir(spark)
-    except RuntimeError:
-        return None
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Used where several branches of one job read the same intermediate (the routed
-    change feed, dimension cells, repaired logs, order-wide lines): the branches then
+    change feed, dimension cells, repaired logs): the branches then
     scan one table, with column pruning, filter pushdown and real size statistics,
     instead of each recomputing the lineage. Lineage is cut, so a lost executor costs a
-    re-read, not a recomputation. Without a checkpoint folder the frame is returned
-    as it is.
+    re-read, not a recomputation. The tables of a run lie in a folder of its own, which is
+    removed when the Python process ends.
     """
     spark = df.sparkSession
-    root = shared_dir(spark)
-    if root is None:
-        return df
-    path = f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{_run_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+_folders: dict[str, str] = {}
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This process's folder for intermediate tables, made on first use."""
+    root = work_dir(spark)
+    if root not in _folders:
+        folder = f"{root}/tables/{uuid.uuid4().hex}"
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _folders[root] = folder
+    return _folders[root]
