@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidemark.llm.bytes import slices
 from tidemark.llm.folds import held_out, sample_ids
@@ -138,38 +139,44 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     return train(texts)
 
 
-def _predictor(shared) -> Callable:
+def _predictor(shared, text_col: str) -> Callable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: ContextTrees = shared.value
         names = np.asarray(trees.languages, object)
         for batch in batches:
             lengths = np.concatenate([np.zeros((0, len(names))), *(
-                trees.code_lengths(data, offsets) for _, data, offsets in slices(batch.column("text")))])
+                trees.code_lengths(data, offsets) for _, data, offsets in slices(batch.column(text_col)))])
             best = lengths.argmin(axis=1) if len(lengths) else np.zeros(0, int)
             score = 1 / np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000)).sum(axis=1)
-            letters = np.asarray(batch.column("letters").to_pylist(), bool)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.where(letters, names[best], UNDETERMINED), pa.string()),
-                 pa.array(np.where(letters, score, 0.0))], ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best], pa.string()), pa.array(score)],
+                                             [*batch.schema.names, "lang_pred", "score"])
     return predict
 
 
-def identify(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return each row's id, ``lang_pred`` and ``score``, the share of the best language's likelihood.
+def with_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score``, the share of the best language's likelihood.
 
-    Whole texts are coded. A null text, or one without any letter, is ``und`` with score 0. Ties go to
-    the language that sorts first. Repeated rows are judged each for itself.
+    Columns of these names are replaced. Whole texts are coded. A null text, or one without any
+    letter, is ``und`` with score 0. Ties go to the language that sorts first.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters")) \
-        .mapInArrow(_predictor(shared), f"id {kind}, lang_pred string, score double") \
-        .withColumnRenamed("id", id_col)
+    kind = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    return docs.mapInArrow(_predictor(shared, text_col), kind).withColumns({
+        "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED),
+        "score": F.when(letters, F.col("score")).otherwise(0.0)})
+
+
+def relabel(docs: DataFrame, trees: ContextTrees, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows whose language can be told, with all their columns and the prediction in ``lang_col``."""
+    marked = docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns})
+    told = with_language(marked, trees, f"_{text_col}").where(F.col("lang_pred") != UNDETERMINED)
+    return told.select([F.col("lang_pred" if c == lang_col else f"_{c}").alias(c) for c in docs.columns])
 
 
 def document_languages(spark, base: str) -> DataFrame:
     """The predicted language of every document; a quarter of the ids is held out from learning."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "lang")
     trees = fit(docs.where(~held_out()))
-    return identify(docs, trees).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return with_language(docs.select("doc_id", "text"), trees).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -188,6 +188,20 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
         "kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80,
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near copies, with all its columns; rows with a null id all stay."""
+    groups = near_copies(docs, words, percent, id_col, text_col)
+    copies = groups.where(~F.col("kept")).select(F.col(id_col).alias("_copy")).distinct()
+    rest = docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    again = materialize(rest.groupBy(id_col).count().where("count > 1").where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("_copy")), "repeated-ids")
+    if again.isEmpty():
+        return rest
+    repeated = rest.join(again, rest[id_col] == again["_copy"], "left_semi").dropDuplicates([id_col])
+    return rest.join(again, rest[id_col] == again["_copy"], "left_anti").unionByName(repeated)
+
+
 def near_copy_groups(spark, base: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return near_copies(spark.read.parquet(f"{base}/documents.parquet"), words=2)

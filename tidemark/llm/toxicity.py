@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.bytes import LOWER, mix, slices
 from tidemark.llm.folds import held_out, sample_ids
@@ -166,29 +167,40 @@ def _features(shared) -> Callable:
     return features
 
 
-def _scorer(shared) -> Callable:
+def _scorer(shared, text_col: str) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: ToxicityModel = shared.value
         for batch in batches:
             sums = [np.zeros(0)]
-            for _, data, offsets in slices(batch.column("text")):
+            for _, data, offsets in slices(batch.column(text_col)):
                 doc, feature = _present(data, offsets, model.place)
                 sums.append(np.bincount(doc, model.weights[feature], len(offsets) - 1))
             chance = 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model.bias, -50, 50)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(chance)], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, "score"])
     return score
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return each row's id, ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 from ``THRESHOLD``).
+def with_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """Add ``score`` (0 to 1, higher: likelier toxic), replacing a column of that name.
 
     Whole texts are read. Null and empty texts get the score of a text without any feature.
     """
+    docs = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) \
-        .mapInArrow(_scorer(shared), f"id {kind}, score double") \
-        .select(F.col("id").alias(id_col), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    return docs.mapInArrow(_scorer(shared, text_col), StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return each row's id, ``score`` and ``predicted`` (1 from ``THRESHOLD``, else 0)."""
+    return with_score(docs.select(id_col, text_col), model, text_col).select(
+        id_col, "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text isn't predicted to be toxic."""
+    marked = docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns})
+    clean = with_score(marked, model, f"_{text_col}").where(F.col("score") < THRESHOLD)
+    return clean.select([F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def fit_on_tables(spark, base: str) -> ToxicityModel:
