@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ MARK = "▁"  # stands for a space within pieces
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Text that is encoded at once; a longer text goes alone.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass
@@ -125,18 +126,22 @@ class PieceEncoder:
     defined, encode whole texts.
     """
 
-    WORDS_KEPT = 500_000
+    WORDS_KEPT = 200_000
     BREAK = "\x00"
 
     def __init__(self, model: PieceModel) -> None:
-        self.whole = build_tokenizer(model)
+        self.model = model
         self.by_word = model.escape_spaces and not any(
             kind == USER_DEFINED or kind != CONTROL and MARK in p.lstrip(MARK) for p, _, kind in model.pieces)
         self.word = build_tokenizer(model)
         self.word.normalizer = normalizers.Sequence([])
         self.plain = not (model.charsmap or model.squeeze_spaces)
         self.prefix = MARK if model.dummy_prefix else ""
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return build_tokenizer(self.model)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null and empty texts have none."""
@@ -156,19 +161,23 @@ class PieceEncoder:
         coded = words.flatten().dictionary_encode()
         ids = self._word_ids(coded.dictionary.to_pylist())
         word = coded.indices.to_numpy()
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first = np.cumsum(size) - size
         ends = np.cumsum(size[word])
         at = np.repeat(first[word] - ends + size[word], size[word]) + np.arange(ends[-1] if len(ends) else 0)
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, size.sum())[at]
+        flat = np.frombuffer(b"".join(ids), np.int32)[at]
         bounds = np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit numbers."""
         if len(self.known) > self.WORDS_KEPT:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.word.encode_batch_fast(new, add_special_tokens=False))))
+        for k in range(0, len(new), 10_000):
+            some = new[k:k + 10_000]
+            found = self.word.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, (array("i", e.ids).tobytes() for e in found)))
         return [self.known[w] for w in words]
 
 
@@ -233,12 +242,16 @@ class PieceDecoder:
     """Joins pieces; lists with bytes of multi-byte characters go to the engine's decoder."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.whole = build_tokenizer(model)
+        self.model = model
         byte = [int(p[1:-1], 16) if kind == BYTE else -1 for p, _, kind in model.pieces]
         self.text = pa.array([chr(b) if 0 <= b < 128 else p.replace(MARK, " ") for b, (p, _, _) in zip(byte, model.pieces)])
         self.hard = np.asarray(byte) >= 128
         self.prefix = model.dummy_prefix
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        return build_tokenizer(self.model)
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; null and empty lists are empty texts."""
         flat = ids.flatten()
