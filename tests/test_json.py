@@ -6,10 +6,10 @@ from tidemark.functions.json import json_decimal, json_long, map_get, object_key
 def test_strict_object_accepts_only_one_object(spark):
     # Made-up texts, most of them deliberately malformed.
     texts = ['{"a":1}', '  {"a":1}  ', '{"a":1} trailing', '{"a":1}}', '{"a":1},{"b":2}', "", "  ", "[1]", "null",
-             "{'a':1}", '{"a":', "7"]
+             "{'a':1}", '{"a":', "7", '{"a":1}] junk', '{"a":1}],[2', '{"a":1}} junk']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ok for r in df.select(strict_object(F.col("t")).isNotNull().alias("ok")).collect()]
-    assert got == [True, True] + [False] * 10
+    assert got == [True, True] + [False] * 13
 
 
 def test_typed_getters_coerce_quoted_numbers_and_keep_decimals(spark):
@@ -20,6 +20,11 @@ def test_typed_getters_coerce_quoted_numbers_and_keep_decimals(spark):
     assert (r.n, str(r.d), r.z, r.m) == (5, "12345678901234.25", None, None)
 
 
+def test_true_is_no_number(spark):
+    v = strict_object(F.lit('{"a":true}'))
+    assert spark.range(1).select(json_long(v, "$.a"), json_decimal(v, "$.a")).first() == (None, None)
+
+
 def test_keep_columns_is_exact_and_untrimmed(spark):
     df = spark.createDataFrame([('{"id":1,"a":2,"b":3}', "id, a")], "t string, cols string")
     out = df.select(F.to_json(object_keys_kept(parse_object_map(F.col("t")), F.col("cols"))).alias("j")).first().j

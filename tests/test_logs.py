@@ -103,3 +103,19 @@ def test_late_messages_match_a_running_maximum(spark):
     for chunk in (2, 3, 1 << 20):
         got = {r.log_offset: r.lateness_ms for r in L.late_messages(clean, "11 seconds", chunk).collect()}
         assert got == expected
+
+
+def test_times_out_of_range_stop_nothing(spark):
+    from tidemark.operators.logs import parse_logs
+    # Made-up lines: a 19-digit time fits a number but no calendar, a 20-digit one fits neither.
+    lines = [(i, log_line("m", t, page={"page_id": "p"})) for i, t in enumerate([1, 10 ** 18, 10 ** 19, str(10 ** 19)])]
+    got = {r.log_offset: (r.is_clean, r.ts is None) for r in parse_logs(raw_logs(spark, lines)).collect()}
+    assert got == {0: (True, False), 1: (True, True), 2: (False, True), 3: (False, True)}
+
+
+def test_next_page_of_a_tie_is_the_same_for_every_bucket(spark):
+    from tidemark.operators.logs import next_page
+    pages = spark.sql("""select 'm' mid, timestamp_millis(t) ts, o log_offset, e is_entry
+                         from values (599000, 1, true), (600000, 2, true), (600000, 3, false) as v(t, o, e)""")
+    for bucket in ("10 minutes", "1 second", "1 hour"):
+        assert next_page(pages, bucket).where("log_offset = 1").first().next_is_entry is True

@@ -1,9 +1,9 @@
 """JSON parsing and typed access on top of Spark's VARIANT type.
 
-A text is wrapped in brackets before parsing, so the parser itself rejects trailing
-text, and a one-element array whose element is an object is a single strict object.
+A text is parsed once as the element of an array and once as the value of an object. Text
+after the first JSON value could close one of the two early, but not both.
 Typed getters coerce quoted numbers (``"2"`` reads as 2) and return NULL for JSON null,
-absent keys and values that do not convert.
+absent keys, booleans and values that do not convert.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ def strict_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object (white space aside), else NULL."""
     text = F.col(text) if isinstance(text, str) else text
     arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
 
     def one_object(a):
         elem = F.get(a, 0)
-        return F.when((F.array_size(a) == 1) & F.schema_of_variant(elem).startswith("OBJECT"), elem)
+        return F.when((F.array_size(a) == 1) & F.schema_of_variant(elem).startswith("OBJECT")
+                      & as_value.isNotNull(), elem)
     return let(arr, one_object)
 
 
@@ -44,17 +46,22 @@ def json_string(v: Column, path: str) -> Column:
     return _get(v, path, "string")
 
 
+def _number(v: Column, path: str, type_name: str) -> Column:
+    """A number at ``path``; the plain getter would read ``true`` as 1."""
+    return F.when(F.schema_of_variant(_get(v, path)) != "BOOLEAN", _get(v, path, type_name))
+
+
 def json_long(v: Column, path: str) -> Column:
-    return _get(v, path, "bigint")
+    return _number(v, path, "bigint")
 
 
 def json_int(v: Column, path: str) -> Column:
-    return _get(v, path, "int")
+    return _number(v, path, "int")
 
 
 def json_decimal(v: Column, path: str, precision: int = 16, scale: int = 2) -> Column:
     """Exact decimal: JSON numbers keep their digits, no float round trip."""
-    return _get(v, path, f"decimal({precision},{scale})")
+    return _number(v, path, f"decimal({precision},{scale})")
 
 
 def json_present(v: Column, path: str) -> Column:

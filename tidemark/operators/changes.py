@@ -45,7 +45,7 @@ def normalize_changes(raw: DataFrame, snapshot: bool = True, databases: list[str
     captured one. ``snapshot=False`` leaves out snapshot reads (log-only start);
     ``databases`` and ``tables`` restrict the capture (the filter reaches the scan).
     """
-    src = raw if snapshot else raw.filter(F.col("op") != "r")
+    src = raw
     parts = F.split(F.col("topic"), "\\.", -1)
     if databases:
         src = src.filter(F.try_element_at(parts, F.lit(2)).isin(*databases))
@@ -54,8 +54,10 @@ def normalize_changes(raw: DataFrame, snapshot: bool = True, databases: list[str
     # Replays are captured later than the original, so the earliest capture wins;
     # the struct order makes the choice deterministic even when records conflict.
     fields = ["captured_at", "database", "table_name", "type", "before", "after", "source_ts"]
-    return (envelope(src).groupBy("seq").agg(F.min(F.struct(*fields)).alias("_c"))
-            .select("seq", *[F.col(f"_c.{c}").alias(c) for c in fields[1:]], F.col("_c.captured_at").alias("captured_at")))
+    chosen = (envelope(src).groupBy("seq").agg(F.min(F.struct(*fields)).alias("_c"))
+              .select("seq", *[F.col(f"_c.{c}").alias(c) for c in fields[1:]], F.col("_c.captured_at").alias("captured_at")))
+    # Only now, so that a seq keeps the same record with and without the snapshot.
+    return chosen if snapshot else chosen.filter(F.col("type") != "read")
 
 
 def drop_deletes(changes: DataFrame) -> DataFrame:

@@ -1,49 +1,20 @@
-"""Join helpers that stay safe when one key holds a large share of the rows."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Config tables (rules, allow-lists) are broadcast only when they hold at most this many rows.
-SMALL_TABLE_ROWS = 1_000_000
-# Replicas of the small side when it is too big to broadcast and its keys may be hot.
-SALT_BUCKETS = 32
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows. Reads at most ``rows + 1`` of them."""
-    return df.limit(rows + 1).count() <= rows
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: list[tuple[str, str]],
-               how: str = "inner", extra: Column | None = None,
-               max_rows: int = SMALL_TABLE_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+               how: str = "inner", extra: Column | None = None) -> DataFrame:
     """Join a large frame to a usually small one on ``(big_col, small_col)`` key pairs.
 
-    The small side is broadcast once its row count is proven under ``max_rows``.
-    Beyond that, the join is salted: big rows get a bucket from a hash of the row and the small side
-    is replicated once per bucket, so a hot key is spread over ``salt_buckets`` tasks.
-    ``extra`` is an additional condition over the two frames' columns; ``how`` is
-    ``inner`` or ``left``. Column names of the two sides must not clash.
+    Spark broadcasts the small side if its measured size allows it; otherwise both sides are
+    shuffled and adaptive execution splits hot keys. ``extra`` is an additional condition over
+    the two frames' columns; ``how`` is ``inner`` or ``left``. Column names must not clash.
     """
-    cond = None
+    cond = extra
     for b, s in keys:
         c = big[b] == small[s]
         cond = c if cond is None else cond & c
-    if extra is not None:
-        cond = cond & extra
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), cond, how)
-    # A hash of the whole row rather than rand(): a retried task must pick the same bucket.
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)))
-    salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    cond = None
-    for b, s in keys:
-        c = salted_big[b] == salted_small[s]
-        cond = c if cond is None else cond & c
-    cond = cond & (salted_big["_salt"] == salted_small["_salt_s"])
-    if extra is not None:
-        cond = cond & extra
-    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")
-
+    return big.join(small, cond, how)

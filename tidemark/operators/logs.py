@@ -22,6 +22,8 @@ from tidemark.functions.json import (
 from tidemark.functions.time import local_date
 
 COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
+# The end of the year 9999. A time beyond it is null; one that doesn't fit 64 bits makes the line dirty.
+LATEST_MS = 253_402_300_799_999
 START_FIELDS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]
 PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 
@@ -35,7 +37,9 @@ def _fields(v: Column) -> Column:
     """All parsed fields of one message, as a struct, from its VARIANT ``v``."""
     mid = json_string(v, "$.common.mid")
     ts_type = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
-    ts_ok = json_is_integral(v, "$.ts") | ((ts_type == "STRING") & json_string(v, "$.ts").rlike("^[0-9]+$"))
+    ts = json_long(v, "$.ts")
+    ts_ok = ts.isNotNull() & (json_is_integral(v, "$.ts") | (
+        (ts_type == "STRING") & json_string(v, "$.ts").rlike("^[0-9]+$")))
     common_ok = F.schema_of_variant(F.try_variant_get(v, "$.common", "variant")).startswith("OBJECT")
     mid_ok = (F.schema_of_variant(F.try_variant_get(v, "$.common.mid", "variant")) == "STRING") & (mid != "")
     is_clean = F.coalesce(v.isNotNull() & common_ok & mid_ok & ts_ok, F.lit(False))
@@ -46,7 +50,7 @@ def _fields(v: Column) -> Column:
         is_clean.alias("is_clean"),
         *[json_string(v, f"$.common.{c}").alias(c) for c in COMMON_FIELDS],
         json_string(v, "$.common.is_new").alias("is_new_raw"),
-        F.timestamp_millis(json_long(v, "$.ts")).alias("ts"),
+        F.when(F.abs(ts) <= LATEST_MS, F.timestamp_millis(ts)).alias("ts"),
         json_present(v, "$.start").alias("is_start"),
         json_string(v, "$.start.entry").alias("entry"),
         *[json_long(v, f"$.start.{c}").alias(c) for c in START_FIELDS[1:]],
@@ -180,7 +184,7 @@ def next_page(pages: DataFrame, bucket: str = "10 minutes") -> DataFrame:
     order = Window.partitionBy("mid", "_b").orderBy("ts", "log_offset")
     p = (p.withColumn("_lts", F.lead("ts").over(order))
          .withColumn("_le", F.lead("is_entry").over(order)))
-    firsts = (p.groupBy("mid", "_b").agg(F.min(F.struct("ts", "is_entry")).alias("_f"))
+    firsts = (p.groupBy("mid", "_b").agg(F.min(F.struct("ts", "log_offset", "is_entry")).alias("_f"))
               .withColumn("_nf", F.lead("_f").over(Window.partitionBy("mid").orderBy("_b")))
               .select("mid", "_b", F.col("_nf.ts").alias("_nts"), F.col("_nf.is_entry").alias("_ne")))
     inner = F.col("_lts").isNotNull()

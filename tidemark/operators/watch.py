@@ -29,7 +29,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
 def allowlist_enrich(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events whose ``user_id`` equals an allow-listed ``user_ref`` exactly, with name and age.
 
-    The allow-list is broadcast once its size is checked.
+    The allow-list is usually small enough for Spark to broadcast.
     """
     u = users.select(F.col("user_ref").alias("_ref"), "user_name", "user_age")
     return join_small(events, u, [("user_id", "_ref")], "inner").drop("_ref")

@@ -15,8 +15,8 @@ from tidemark.plans.logs import parsed_logs
 from tidemark.plans.wide import Warehouse
 from tidemark.session import materialize
 
-# Relative standard error of the approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
+# Distinct counts are estimated with sketches of 2^14 registers: about 1 % error, and near none in small groups.
+SKETCH_BITS = 14
 
 
 class Logs:
@@ -98,24 +98,24 @@ def approx_daily_active_devices(spark: SparkSession, base: str, tz: str = BUSINE
     """Estimated distinct devices per day and channel, in bounded memory per group."""
     lg = Logs(spark, base)
     return (lg.repaired.withColumn("day", local_date(F.col("ts"), tz)).groupBy("day", "ch")
-            .agg(F.approx_count_distinct("mid", APPROX_RSD).cast("double").alias("devices_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", SKETCH_BITS)).cast("double").alias("devices_est")))
 
 
 def approx_hourly_unique_visitors(spark: SparkSession, base: str, tz: str = BUSINESS_TZ) -> DataFrame:
     lg = Logs(spark, base)
     return (lg.entries.withColumn("hour", format_local(F.col("ts"), tz, "yyyy-MM-dd HH:00:00"))
-            .groupBy("hour", "ch").agg(F.approx_count_distinct("mid", APPROX_RSD).cast("double").alias("visitors_est")))
+            .groupBy("hour", "ch").agg(F.hll_sketch_estimate(F.hll_sketch_agg("mid", SKETCH_BITS)).cast("double").alias("visitors_est")))
 
 
 def approx_daily_province_orders(spark: SparkSession, base: str) -> DataFrame:
     return (Warehouse(spark, base).order_wide.groupBy("create_date", "province_id")
-            .agg(F.approx_count_distinct("order_id", APPROX_RSD).cast("double").alias("orders_est"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_BITS)).cast("double").alias("orders_est"),
                  F.sum("split_total_amount").cast("decimal(26,2)").alias("amount")))
 
 
 def approx_daily_sku_buyers(spark: SparkSession, base: str) -> DataFrame:
     return (Warehouse(spark, base).order_wide.groupBy("create_date", "sku_id")
-            .agg(F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("buyers_est"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("buyers_est"),
                  F.count(F.lit(1)).alias("lines")))
 
 
