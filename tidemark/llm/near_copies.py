@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.bytes import WordHasher, mix, shingle_sets
 from tidemark.llm.components import connected_components
+from tidemark.llm.idsets import rows_with, rows_without
 from tidemark.session import materialize
 
 HASHES = 128
@@ -124,8 +125,8 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, per
               .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("sig_b")), "b")
               .select("a", "b", "sig_a", "sig_b").mapInArrow(agree, "a long, b long"))
     likely = materialize(likely, "likely-pairs")
-    involved = likely.select("a").union(likely.select("b")).distinct().toDF("id")
-    texts = materialize(texts.join(involved, "id", "left_semi"), "likely-texts")
+    involved = materialize(likely.select("a").union(likely.select("b")).distinct().toDF("id"), "likely-ids")
+    texts = materialize(rows_with(texts, involved, "id"), "likely-texts")
     return (likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmer(words, percent), "a long, b long"))
@@ -191,15 +192,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near copies, with all its columns; rows with a null id all stay."""
-    groups = near_copies(docs, words, percent, id_col, text_col)
-    copies = groups.where(~F.col("kept")).select(F.col(id_col).alias("_copy")).distinct()
-    rest = docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
-    again = materialize(rest.groupBy(id_col).count().where("count > 1").where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_copy")), "repeated-ids")
+    groups = materialize(near_copies(docs, words, percent, id_col, text_col), "copy-groups")
+    copies = groups.where(~F.col("kept")).select(F.col(id_col).alias("id")).distinct()
+    rest = rows_without(docs, materialize(copies, "copies"), id_col)
+    again = materialize(groups.where("kept").groupBy(F.col(id_col).alias("id")).count().where(
+        "count > 1 and id is not null").select("id"), "repeated-ids")
     if again.isEmpty():
         return rest
-    repeated = rest.join(again, rest[id_col] == again["_copy"], "left_semi").dropDuplicates([id_col])
-    return rest.join(again, rest[id_col] == again["_copy"], "left_anti").unionByName(repeated)
+    return rows_without(rest, again, id_col).unionByName(rows_with(rest, again, id_col).dropDuplicates([id_col]))
 
 
 def near_copy_groups(spark, base: str) -> DataFrame:
