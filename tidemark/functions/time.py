@@ -81,3 +81,9 @@ def window_text(key: Column, size: str, tz: str = BUSINESS_TZ) -> tuple[Column,
         return (F.concat(F.date_format(key, "yyyy-MM-dd"), F.lit(" 00:00:00")),
                 F.concat(F.date_format(F.date_add(key, 1), "yyyy-MM-dd"), F.lit(" 00:00:00")))
     return format_local(key.getField("start"), tz), format_local(key.getField("end"), tz)
+
+
+def time_bucket(ts: Column, size: str) -> Column:
+    """Number of the ``size``-long span of time that holds ``ts``; null comes before all others."""
+    length = F.expr(f"unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {size})")
+    return F.coalesce(F.floor(F.unix_millis(ts) / length), F.lit(-(1 << 62)))

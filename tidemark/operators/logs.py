@@ -19,7 +19,7 @@ from tidemark import BUSINESS_TZ
 from tidemark.functions.json import (
     json_is_integral, json_long, json_present, json_string, let, strict_object,
 )
-from tidemark.functions.time import local_date
+from tidemark.functions.time import local_date, time_bucket
 
 COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
 # The end of the year 9999. A time beyond it is null; one that doesn't fit 64 bits makes the line dirty.
@@ -99,15 +99,19 @@ def repair_is_new(clean: DataFrame, mode: str = "first_event", order: str = "tim
 
     ``order="time"`` orders a device's messages by ``(ts, log_offset)``; ``"arrival"``
     by ``log_offset`` alone (what a stream sees).
+
+    First claims are joined back by their offset, which no two messages share, so a device
+    with very many messages is spread over all tasks.
     """
     key = F.struct("ts", "log_offset") if order == "time" else F.struct("log_offset")
     raw = F.col("is_new_raw")
     if mode == "first_event":
         claims = (clean.filter(raw == "1").groupBy("mid")
-                  .agg(F.min(key).getField("log_offset").alias("_claim_offset")))
-        out = clean.join(claims, "mid", "left")
-        is_new = F.when((raw == "1") & (F.col("log_offset") != F.col("_claim_offset")), "0").otherwise(raw)
-        return out.withColumn("is_new", is_new).drop("_claim_offset")
+                  .agg(F.min(key).getField("log_offset").alias("log_offset"))
+                  .select("log_offset", F.lit(True).alias("_first")))
+        out = clean.join(claims, "log_offset", "left")
+        is_new = F.when((raw == "1") & F.col("_first").isNull(), "0").otherwise(raw)
+        return out.withColumn("is_new", is_new).drop("_first")
     if mode == "first_day":
         first_key = (F.struct("ts", "log_offset", "is_new_raw") if order == "time"
                      else F.struct("log_offset", "ts", "is_new_raw"))
@@ -179,8 +183,7 @@ def next_page(pages: DataFrame, bucket: str = "10 minutes") -> DataFrame:
     table is built and joined back without moving the pages again. The answer does not
     depend on ``bucket``; only the task sizes do.
     """
-    bucket_ms = F.expr(f"unix_millis(timestamp'1970-01-01 00:00:00Z' + interval {bucket})")
-    p = pages.withColumn("_b", F.floor(F.unix_millis("ts") / bucket_ms))
+    p = pages.withColumn("_b", time_bucket(F.col("ts"), bucket))
     order = Window.partitionBy("mid", "_b").orderBy("ts", "log_offset")
     p = (p.withColumn("_lts", F.lead("ts").over(order))
          .withColumn("_le", F.lead("is_entry").over(order)))
