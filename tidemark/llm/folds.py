@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sample aims at this share of its limit, since ids are counted and drawn with a small error.
+AIM = 0.9
+
 
 def held_out(id_col: str = "doc_id") -> Column:
     """True for the quarter of ids that no model learns from."""
@@ -12,10 +15,16 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def sample_ids(ids: DataFrame, by: str, most: int) -> DataFrame:
-    """At most ``most`` ids for each value of ``by``, in the order of a hash. Null ids are left out.
+    """Distinct ids, about ``most`` or fewer for each value of ``by``: those with the lowest hashes.
 
-    ``ids`` has the columns ``id`` and ``by`` only, so texts aren't sorted for it.
+    ``ids`` has the columns ``id`` and ``by`` only; rows with a null in either are left out. Only the
+    estimated number of ids per value reaches the driver, and each row is then judged by itself, so
+    a value that most rows share isn't gathered or sorted in one task.
     """
-    order = Window.partitionBy(by).orderBy(F.xxhash64("id"), "id")
-    return ids.where("id is not null").withColumn("_place", F.row_number().over(order)) \
-        .where(F.col("_place") <= most).drop("_place")
+    ids = ids.dropna()
+    sizes = ids.groupBy(by).agg(F.approx_count_distinct("id", 0.02).alias("n")).collect()
+    shares = [F.lit(x) for r in sizes if r["n"] > AIM * most for x in (r[by], AIM * most / r["n"])]
+    if shares:
+        place = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5
+        ids = ids.where(place <= F.coalesce(F.create_map(*shares)[F.col(by)], F.lit(1.0)))
+    return ids.distinct()

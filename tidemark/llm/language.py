@@ -124,7 +124,7 @@ def train(texts: dict[str, list[bytes]]) -> ContextTrees:
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
-    """Learn from at most ``DOCS_PER_LANGUAGE`` documents of each language; null languages teach nothing."""
+    """Learn from about ``DOCS_PER_LANGUAGE`` documents of each language at most; null languages teach nothing."""
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     chosen = sample_ids(known.where("lang is not null").select("id", "lang"), "lang", DOCS_PER_LANGUAGE)
     rows = known.select("id", "text").join(F.broadcast(chosen), "id").orderBy("lang", "id").toLocalIterator()

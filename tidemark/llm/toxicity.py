@@ -120,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         label_col: str = "toxic") -> ToxicityModel:
     """Learn from ``docs`` and the labels of some of them (1 toxic, 0 not).
 
-    Uses at most ``MOST_TOXIC`` toxic and ``MOST_UNLABELLED`` other documents, drawn by hash. The
+    Uses about ``MOST_TOXIC`` toxic and ``MOST_UNLABELLED`` other documents at most, drawn by hash. The
     labels' share of toxic documents is the class prior; without a toxic one there's an error.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("toxic is not null")
@@ -128,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     if not prior:
         raise ValueError("no label marks a toxic document to learn from")
     prior = min(prior, 0.99)
-    positives = sample_ids(known.where("toxic = 1").distinct(), "toxic", MOST_TOXIC)
+    positives = sample_ids(known.where("toxic = 1"), "toxic", MOST_TOXIC)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     others = sample_ids(texts.select("id", F.lit(0).alias("toxic")), "toxic", MOST_UNLABELLED)
     chosen = positives.select("id", F.lit(1).alias("toxic")).union(others)
@@ -136,8 +136,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     counts = sample.mapInArrow(_count, "bucket long, toxic long, other long").groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= LEAST_SHARED)
-    sizes = chosen.groupBy("toxic").count().collect()
-    n = {r["toxic"]: r["count"] for r in sizes}
+    n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if not n[1]:
+        raise ValueError("no document that a label marks as toxic is at hand to learn from")
     share, usual = F.col("toxic") / n[1], (F.col("other") + 1) / (n[0] + 1)
     best = counts.where(share - usual > LEAST_DEVIATIONS * F.sqrt(usual / n[1])).orderBy(
         (share * F.log(share / usual)).desc(), "bucket").limit(FEATURES).collect()
