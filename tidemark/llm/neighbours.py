@@ -25,6 +25,8 @@ BRANCHES = 8
 LEAF_SIZE = 100
 # Share of true neighbours that the calibrated search finds in the sample.
 RECALL = 0.97
+# Candidates that a task holds before it narrows them to the nearest of each query.
+HELD = 1 << 20
 
 
 @dataclass
@@ -143,25 +145,51 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _best(k: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+    """The ``k`` nearest candidates of each query, each once; ties go to the smaller id."""
+    order = np.lexsort((ids, scores, query_ids))
+    found = [x[order] for x in (query_ids, ids, scores)]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in found], axis=0)
+    found = [x[new] for x in found]
+    near = np.arange(len(found[0])) - np.searchsorted(found[0], found[0]) < k
+    return [x[near] for x in found]
+
+
 def _nearest(k: int, size: int) -> Callable:
+    """Compares queries with the vectors of their leaves and keeps each query's nearest in this task."""
+    def compare(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
+        vectors, queries = (np.frombuffer(row[c]).reshape(-1, size) for c in ("vectors", "queries"))
+        order = np.argsort(ids)  # so that a stable sort leaves ties in order of id
+        ids, vectors = ids[order], vectors[order]
+        at_once = max(1, (1 << 20) // vectors.size)
+        for first in range(0, len(queries), at_once):
+            some = query_ids[first:first + at_once]
+            score = np.sqrt(((queries[first:first + at_once, None] - vectors) ** 2).sum(axis=2))
+            score[some[:, None] == ids] = np.inf
+            top = np.argsort(score, axis=1, kind="stable")[:, :k]
+            score = np.take_along_axis(score, top, axis=1)
+            real = np.isfinite(score)
+            yield np.broadcast_to(some[:, None], top.shape)[real], ids[top][real], score[real]
+
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["query_id", "vec_id", "score"]
+        held: list[tuple] = []
+        n = 0
         for batch in batches:
             for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                vectors, queries = (np.frombuffer(row[c]).reshape(-1, size) for c in ("vectors", "queries"))
-                order = np.argsort(ids)  # so that a stable sort leaves ties in order of id
-                ids, vectors = ids[order], vectors[order]
-                at_once = max(1, (1 << 20) // vectors.size)
-                for first in range(0, len(queries), at_once):
-                    some = query_ids[first:first + at_once]
-                    score = np.sqrt(((queries[first:first + at_once, None] - vectors) ** 2).sum(axis=2))
-                    score[some[:, None] == ids] = np.inf
-                    top = np.argsort(score, axis=1, kind="stable")[:, :k]
-                    score = np.take_along_axis(score, top, axis=1)
-                    real = np.isfinite(score)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.broadcast_to(some[:, None], top.shape)[real]), pa.array(ids[top][real]),
-                         pa.array(score[real])], ["query_id", "vec_id", "score"])
+                for found in compare(row):
+                    held.append(found)
+                    n += len(found[0])
+                    if n > HELD:
+                        held = [_best(k, *map(np.concatenate, zip(*held)))]
+                        n = len(held[0][0])
+                        if 2 * n > HELD:  # so many queries that their nearest fill the room
+                            yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], names)
+                            held, n = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best(k, *map(np.concatenate, zip(*held)))], names)
     return nearest
 
 
@@ -193,8 +221,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10,
     shared = spark.sparkContext.broadcast(tree)
 
     same = Window.partitionBy("vector").orderBy("id")
-    distinct = every.where(F.size("vector") == size).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
-    blocks = materialize(distinct.select("id", "vector").mapInArrow(
+    distinct = every.where(F.size("vector") == size).withColumn("copy", F.dense_rank().over(same)).where(
+        F.col("copy") <= k + 1).select("id", "vector").distinct()
+    blocks = materialize(distinct.mapInArrow(
         _filer(shared), "leaf long, ids binary, vectors binary"), "vector-blocks")
     asked = usable(queries).where(F.size("vector") == size).mapInArrow(
         _walker(shared), "leaf long, query_ids binary, queries binary")
