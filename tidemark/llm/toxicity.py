@@ -33,6 +33,9 @@ FEATURES = 1024
 # them than the unlabelled ones suggest; among a million buckets, smaller differences arise by chance.
 LEAST_SHARED = 5
 LEAST_DEVIATIONS = 5
+# A feature counts by its rate over so many bytes, since a long clean text may use a rude word once.
+# Shorter texts count as so long.
+PER_BYTES = 1000
 
 _LETTERS = LOWER.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -68,8 +71,8 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
         yield start, (mix(packed[start]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def _present(data: np.ndarray, offsets: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (document, feature) pairs of a slice; features count from 0."""
+def _rates(data: np.ndarray, offsets: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (document, feature) pairs of a slice and how often each occurs; features count from 0."""
     bounds = offsets + 2 * np.arange(len(offsets))
     found = [np.zeros(0, np.int64)]
     for start, bucket in _buckets(data, offsets):
@@ -77,7 +80,9 @@ def _present(data: np.ndarray, offsets: np.ndarray, place: np.ndarray) -> tuple[
         hit = np.flatnonzero(feature)
         doc = np.searchsorted(bounds, start[hit], "right") - 1
         found.append(doc * FEATURES + feature[hit] - 1)
-    return np.divmod(np.unique(np.concatenate(found)), FEATURES)
+    pairs, count = np.unique(np.concatenate(found), return_counts=True)
+    doc, feature = np.divmod(pairs, FEATURES)
+    return doc, feature, (count / np.maximum(np.diff(offsets)[doc] / PER_BYTES, 1)).astype(np.float32)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +153,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     shared = docs.sparkSession.sparkContext.broadcast(place)
     rows = {1: np.zeros((n[1], len(best)), np.float32), 0: np.zeros((n[0], len(best)), np.float32)}
     at = {1: 0, 0: 0}
-    for r in sample.mapInArrow(_features(shared), "toxic int, features binary").toLocalIterator():
-        rows[r["toxic"]][at[r["toxic"]], np.frombuffer(r["features"], np.int16)] = 1
+    for r in sample.mapInArrow(_features(shared), "toxic int, features binary, rates binary").toLocalIterator():
+        rows[r["toxic"]][at[r["toxic"]], np.frombuffer(r["features"], np.int16)] = np.frombuffer(r["rates"], np.float32)
         at[r["toxic"]] += 1
     weights, bias = learn(rows[1][:at[1]], rows[0][:at[0]], prior)
     return ToxicityModel(place, weights, bias)
@@ -158,13 +163,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 def _features(shared) -> Callable:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            features, rates = [], []
             for _, data, offsets in slices(batch.column("text")):
-                doc, feature = _present(data, offsets, shared.value)
-                parts = np.split(feature.astype(np.int16), np.searchsorted(doc, np.arange(1, len(offsets) - 1)))
-                out += [p.tobytes() for p in parts]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), pa.array(out, pa.binary())],
-                                             ["toxic", "features"])
+                doc, feature, rate = _rates(data, offsets, shared.value)
+                ends = np.searchsorted(doc, np.arange(1, len(offsets) - 1))
+                features += [p.tobytes() for p in np.split(feature.astype(np.int16), ends)]
+                rates += [p.tobytes() for p in np.split(rate, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic").cast(pa.int32()), pa.array(features, pa.binary()), pa.array(rates, pa.binary())],
+                ["toxic", "features", "rates"])
     return features
 
 
@@ -174,8 +181,8 @@ def _scorer(shared, text_col: str) -> Callable:
         for batch in batches:
             sums = [np.zeros(0)]
             for _, data, offsets in slices(batch.column(text_col)):
-                doc, feature = _present(data, offsets, model.place)
-                sums.append(np.bincount(doc, model.weights[feature], len(offsets) - 1))
+                doc, feature, rate = _rates(data, offsets, model.place)
+                sums.append(np.bincount(doc, model.weights[feature] * rate, len(offsets) - 1))
             chance = 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model.bias, -50, 50)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], [*batch.schema.names, "score"])
     return score
