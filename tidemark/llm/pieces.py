@@ -26,7 +26,7 @@ MARK = "▁"  # stands for a space within pieces
 UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Text that is encoded at once; a longer text goes alone.
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 19
 
 
 @dataclass
@@ -126,7 +126,7 @@ class PieceEncoder:
     defined, encode whole texts.
     """
 
-    WORDS_KEPT = 200_000
+    WORDS_KEPT = 100_000
     BREAK = "\x00"
 
     def __init__(self, model: PieceModel) -> None:
@@ -193,14 +193,15 @@ def _for_worker(kind: type, shared):
     return _made[key]
 
 
-def _parts(column: pa.Array, most: int) -> Iterator[pa.Array]:
-    """Slices of a list or text column that hold about ``most`` items or bytes, and one row at least."""
+def _parts(batch: pa.RecordBatch, name: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose list or text column ``name`` holds about ``most`` items or bytes, and one row at least."""
+    column = batch.column(name)
     size = pc.binary_length(column) if pa.types.is_string(column.type) else pc.list_value_length(column)
     ends = np.cumsum(size.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + most, "right")))
-        yield column.slice(row, end - row)
+        yield batch.slice(row, end - row)
         row = end
 
 
@@ -228,12 +229,12 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _for_worker(PieceEncoder, shared)
         for batch in batches:
-            texts = batch.column(text_col)
-            found = [encoder.encode(part) for part in _parts(texts, BYTES_AT_ONCE)]
-            ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
-            if texts.null_count:
-                ids = pc.if_else(texts.is_valid(), ids, None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, ids_col])
+            for part in _parts(batch, text_col, BYTES_AT_ONCE):
+                texts = part.column(text_col)
+                ids = encoder.encode(texts)
+                if texts.null_count:
+                    ids = pc.if_else(texts.is_valid(), ids, None)
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, ids_col])
 
     return docs.mapInArrow(run, _with(docs, ids_col, ArrayType(IntegerType())))
 
@@ -276,12 +277,12 @@ def decode(docs: DataFrame, model: bytes, ids_col: str = "pieces", text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _for_worker(PieceDecoder, shared)
         for batch in batches:
-            ids = batch.column(ids_col)
-            texts = pa.concat_arrays([pa.array([], pa.string()), *(
-                decoder.decode(part) for part in _parts(ids, BYTES_AT_ONCE // 4))])
-            if ids.null_count:
-                texts = pc.if_else(ids.is_valid(), texts, None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text_col])
+            for part in _parts(batch, ids_col, BYTES_AT_ONCE // 4):
+                ids = part.column(ids_col)
+                texts = decoder.decode(ids)
+                if ids.null_count:
+                    texts = pc.if_else(ids.is_valid(), texts, None)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, text_col])
 
     return docs.mapInArrow(run, _with(docs, text_col, StringType()))
 
