@@ -54,6 +54,20 @@ def test_near_copies_equal_all_pairs(docs, n):
     assert got == brute_groups(texts, n)
 
 
+def test_copies_are_found_in_a_template_crowd(spark):
+    """Documents on one template are just too different to link; each has one copy among them."""
+    template, texts = [f"t{k}" for k in range(180)], {}
+    for i in range(600):
+        own = [f"p{i // 2}x{k}" for k in range(10)] + [f"d{i}x{k}" for k in range(15)]
+        texts[i] = " ".join(template + own)
+    table = spark.createDataFrame([(i * 7919 % 600, t) for i, t in texts.items()], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in table.collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(table).collect()}
+    want = brute_groups(texts, 5)
+    assert len({g for _, g in want.values()}) == 300
+    assert got == want
+
+
 def test_keep_one_leaves_one_row_of_each_group(docs):
     kept = near_copies.keep_one(docs.union(docs.limit(5)), 2)
     want = {i for i, (_, g) in brute_groups({r.doc_id: r.text for r in docs.collect()}, 2).items() if i == g}

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bytes import WordHasher, mix, shingle_sets
@@ -132,6 +132,52 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, per
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmer(words, percent), "a long, b long"))
 
 
+def _shingler(words: int) -> Callable:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for row, found in shingle_sets(batch.column("text"), words, hasher):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), batch.column("doc")[row].as_py())),
+                     pa.array(np.full(len(found), len(found))), pa.array(found.view(np.int64))], ["doc", "size", "shingle"])
+    return spread
+
+
+def _crowded(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents, with their labels, of regions that successors don't cover and that several groups share."""
+    placed = members.select("node", "region").join(labels.select("node", "label"), "node")
+    mixed = placed.groupBy("region").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")) \
+        .where((F.col("n") > SUCCESSORS + 1) & (F.col("low") < F.col("high"))).select("region")
+    return placed.join(mixed, "region").select("node", "label").distinct()
+
+
+def _sharing_rare(crowd: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs of ``crowd`` from different groups that can be similar enough, by an exact prefix filter.
+
+    Shingles are put in one order, rarest first. Two similar sets must then meet in their first few
+    shingles, where a common template has no part, and their sizes and the shingles left after the
+    first common one must allow the overlap.
+    """
+    texts = rows_with(docs, crowd.select(F.col("node").alias("id")), "id").withColumn("doc", F.xxhash64("id", "text"))
+    texts = materialize(texts.dropDuplicates(["doc"]), "crowd-texts")
+    shingles = texts.select("doc", "text").mapInArrow(_shingler(words), "doc long, size long, shingle long")
+    held = shingles.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    own = Window.partitionBy("doc")
+    # Shingles that no other document holds come first of all, so they only move the places of the rest.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "shingle"))
+    first = shingles.join(held, "shingle").withColumn("place", place).where(
+        f"place <= size - ceil({percent} * size / 100) + 1")
+    first = materialize(first.join(texts.select("doc", F.col("id").alias("node")), "doc").join(crowd, "node").select(
+        "shingle", "node", "label", "size", "place"), "rare-shingles")
+    several = first.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    first = first.join(several.select("shingle"), "shingle", "left_semi")
+    a, b = first.alias("a"), first.where(f"place <= size - ceil({2 * percent} * size / {100 + percent}) + 1").alias("b")
+    return a.join(b, F.expr(f"""a.shingle = b.shingle and a.label <> b.label
+        and (a.size > b.size or a.size = b.size and a.node > b.node) and {percent} * a.size <= 100 * b.size
+        and {100 + percent} * (1 + least(a.size - a.place, b.size - b.place)) >= {percent} * (a.size + b.size)""")).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``percent`` or more.
@@ -142,10 +188,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
     Documents with equal sets count once from the start. The others are sorted by their
     signature in ``TREES`` orders. In each order a document's neighbours are those that share
     its first ``DEPTH`` values; where a region is crowded, the sort puts the ones with the
-    longest common prefix next to it, which is the forest's adaptive depth. Two kinds of
+    longest common prefix next to it, which is the forest's adaptive depth. Three kinds of
     candidates are confirmed on the full sets: first each document with the most central
     document of its regions, which links large groups without comparing all their pairs, then
-    successors in every order that are not connected yet.
+    successors in every order that are not connected yet. In crowded regions, such as those of
+    many documents on one template, others can stand between two copies; there, all pairs
+    that share rare shingles follow.
 
     A null or wordless text has an empty set and links with nothing. Rows that share an id
     count as one document. A row with a null id takes no part: its component is null and it is
@@ -178,11 +226,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
     bridges = group_of(group_of(_links(apart, nodes, docs, words, percent), "a"), "b")
     joined = connected_components(bridges.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
 
-    labels = nodes.join(groups, "node", "left").select("content", F.coalesce("component", "node").alias("first"))
-    labels = labels.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
-        "content", F.coalesce("component", "first").alias("label"))
+    labels = nodes.join(groups, "node", "left").select("content", "node", F.coalesce("component", "node").alias("first"))
+    labels = materialize(labels.join(joined.withColumnRenamed("node", "first"), "first", "left").select(
+        "content", "node", F.coalesce("component", "first").alias("label")), "labels")
+    crowd = materialize(_crowded(members, labels), "crowd")
+    if not crowd.isEmpty():
+        late = _links(_sharing_rare(crowd, docs, words, percent), nodes, docs, words, percent)
+        for end in ("a", "b"):
+            late = late.join(crowd.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")), end)
+        merged = connected_components(late.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        labels = materialize(labels.join(merged.withColumnRenamed("node", "label"), "label", "left").select(
+            "content", F.coalesce("component", "label").alias("label")), "labels")
     component = F.when(F.col("n_shingles") > 0, F.col("label")).otherwise(F.col("id"))
-    labelled = sketches.select("id", "n_shingles", "content").join(materialize(labels, "labels"), "content", "left")
+    labelled = sketches.select("id", "n_shingles", "content").join(labels.select("content", "label"), "content", "left")
     return labelled.select(
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("id").isNotNull(), component).alias("component_id")).withColumn(
