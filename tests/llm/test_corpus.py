@@ -200,6 +200,11 @@ def test_url_rules_and_model(spark):
      "<div class='comments'><p>nice</div><script>if (a<b) '</p>'</script></article><footer>f</footer>",
      "A & B\n\none two three four\n\nfive"),
     ("<main><p>x</p><form><input>send</form><div class=\"cookie-notice\">ok</div><ul><li>1<li>2</ul></main>", "x\n\n1\n\n2"),
+    ("<div class='site has-sidebar'><article class='post comment-open'><p>x</p><div class='sidebar-left'>y</div></article>"
+     "</div>", "x"),
+    ("<div class=sidebar-right><article class=related><p>the long story</p></article></div><div class=comments><article>"
+     "nice</article></div>", "the long story"),
+    ("<div class='content no-sidebar'><p>x</p></div>", "x"),
     ("plain", "plain"), ("", ""), ("<p>a<!-- b --></p>c", "a\n\nc"), ("<div class=ad>x</div>y &lt;p&gt;", "y <p>")])
 def test_page_blocks(html, text):
     assert "\n\n".join(pages.page_blocks(html)[0]) == text

@@ -35,6 +35,10 @@ _NAMES = set("ad ads adbox adslot advert adverts advertisement advertising banne
              "notices popup modal newsletter subscribe subscription signup login comment comments commentlist disqus "
              "reply replies respond share sharing social related recommended widget toolbar pagination pager skip".split())
 _HEADERS = {"header", "masthead", "topbar"}
+# Words that only say where or what kind of box an element is; a name may combine them with the above.
+_BOXES = set("area bar block body bottom box btn button col column container content form group head header inner item "
+             "items left link links list main outer primary right row secondary section site title top unit wrap "
+             "wrapper".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -42,14 +46,28 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tr
 _WORD = re.compile(r"[a-z]+")
 
 
+def _named(attributes: str, names: set[str]) -> bool:
+    """Whether a whole class, id or role is one of ``names``, alone or with words for boxes.
+
+    So ``sidebar-left`` is a sidebar, but ``no-sidebar`` and ``comment-open`` only describe a page.
+    """
+    for value in _NAMED.findall(attributes):
+        for token in value.lower().strip("\"'").split():
+            words = set(_WORD.findall(token))
+            if words & names and words <= names | _BOXES:
+                return True
+    return False
+
+
 def _apart(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
-    if tag in _ASIDE or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    words = {w for value in _NAMED.findall(attributes) for w in _WORD.findall(value.lower())}
-    return bool(words & _NAMES) or not in_article and bool(words & _HEADERS) or bool(_HIDDEN.search(attributes))
+    """Whether an element holds something other than the article, by its kind or because it is hidden."""
+    return tag in _ASIDE or tag == "header" and not in_article or \
+        bool(attributes) and tag not in ("html", "body", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _apart_by_name(tag: str, attributes: str, in_article: bool) -> bool:
+    return bool(attributes) and tag not in ("html", "body", "main") and \
+        _named(attributes, _NAMES if in_article else _NAMES | _HEADERS)
 
 
 def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
@@ -57,11 +75,26 @@ def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
 
     Only pages without an ``article`` or ``main`` element have hashes, and only of containers, so
     paragraphs that several articles share aren't taken for a template.
+
+    Where a name would leave out an ``article`` or ``main``, the longest one of the page is its
+    article, and neither that nor what holds it goes by name.
+    """
+    blocks, around, doubtful, _ = _read(html, frozenset())
+    if doubtful:
+        blocks, around, _, _ = _read(html, _read(html, None)[3])
+    return blocks, around
+
+
+def _read(html: str, spared: frozenset[int] | None) -> tuple[list[str], list[list[int]], bool, frozenset[int]]:
+    """Blocks and hashes, whether a name left out an article, and where the longest one and its holders begin.
+
+    Elements that begin at a place in ``spared`` don't go by name; if it is None, none does.
     """
+    doubtful, longest, holders = False, (False, 0), frozenset()
     blocks: list[tuple[str, bool]] = []
-    around: list[list[int]] = []
+    around: list[list[tuple[int, bool]]] = []  # hashes, and whether the subtree is inside the article
     text: list[str] = []
-    stack: list[tuple[str, bool, bool, int]] = []  # tag, left out, in the article, blocks before it
+    stack: list[tuple[str, bool, bool, int, int]] = []  # tag, left out, in the article, blocks before it, its place
     out, inside, at = False, False, 0
 
     def close_block() -> None:
@@ -72,13 +105,17 @@ def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
             around.append([])
 
     def pop() -> None:
-        nonlocal out, inside
-        tag, _, _, first = stack.pop()
-        if tag not in _LEAVES and tag not in ("html", "body") and len(blocks) > first:
+        nonlocal out, inside, longest, holders
+        tag, _, _, first, place = stack.pop()
+        if spared is None and tag in ("article", "main"):
+            size = tag == "article", sum(len(b) for b, _ in blocks[first:])
+            if size[1] and size > longest:
+                longest, holders = size, frozenset([place, *(s[4] for s in stack)])
+        if tag not in _LEAVES and tag not in ("html", "body", "article", "main") and len(blocks) > first:
             content = "\n".join([tag, *(b for b, _ in blocks[first:])]).encode(errors="surrogatepass")
             number = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "big", signed=True)
             for k in range(first, len(blocks)):
-                around[k].append(number)
+                around[k].append((number, bool(stack) and stack[-1][2]))
         out, inside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
 
     while True:
@@ -106,8 +143,9 @@ def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
             if closing:
                 if stack and stack[-1][0] == tag:
                     pop()
-            elif not out and _apart(tag, attributes, inside):
-                stack.append((tag, True, inside, len(blocks)))
+            elif not out and (_apart(tag, attributes, inside) or
+                              spared is not None and _apart_by_name(tag, attributes, inside)):
+                stack.append((tag, True, inside, len(blocks), at))
                 out = True
             continue
         if tag not in _CELLS:
@@ -122,17 +160,18 @@ def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
             continue
         while stack and (stack[-1][0] == "p" or stack[-1][0] in _INLINE or stack[-1][0] == tag and tag in _LEAVES):
             pop()  # a paragraph, or an equal item, ends where the next block begins
-        leaves = out or _apart(tag, attributes, inside)
+        leaves = out or _apart(tag, attributes, inside) or \
+            spared is not None and at not in spared and _apart_by_name(tag, attributes, inside)
+        doubtful |= leaves and tag in ("article", "main")
         within = inside or tag in ("article", "main") and not leaves
-        stack.append((tag, leaves, within, len(blocks)))
+        stack.append((tag, leaves, within, len(blocks), at))
         out, inside = leaves, within
     close_block()
     while stack:
         pop()
-    if any(marked for _, marked in blocks):
-        kept = [b for b, marked in blocks if marked]
-        return kept, [[] for _ in kept]
-    return [b for b, _ in blocks], around
+    marked = any(m for _, m in blocks)
+    kept = [k for k, (_, m) in enumerate(blocks) if m or not marked]
+    return ([blocks[k][0] for k in kept], [[] if marked else [n for n, _ in around[k]] for k in kept], doubtful, holders)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
