@@ -213,9 +213,12 @@ def test_page_blocks(html, text):
 def test_site_template_goes_and_copies_stay(spark):
     made = [(i, "http://h.test/", f"<div><p>story {i}</p></div><div><p>our shop</p></div>") for i in range(6)]
     made += [(10 + i, "http://c.test/", "<div><p>the same story</p></div>") for i in range(8)] + [(30, None, None)]
+    made += [(40 + i, "http://a.test/", f"<main><article><p>news {i}</p><div><p>about us</p></div></article></main>") for i in range(6)]
+    made += [(50 + i, "http://b.test/", f"<p>{i}</p><article><div><p>the same news</p></div></article>") for i in range(8)]
     got = {r.page_id: r.text for r in pages.extract_text(
         spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
-    assert got == {**{i: f"story {i}" for i in range(6)}, **{10 + i: "the same story" for i in range(8)}, 30: ""}
+    assert got == {**{i: f"story {i}" for i in range(6)}, **{10 + i: "the same story" for i in range(8)}, 30: "",
+                   **{40 + i: f"news {i}" for i in range(6)}, **{50 + i: "the same news" for i in range(8)}}
 
 
 def test_licence_notices(spark):

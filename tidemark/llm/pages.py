@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site repeats around it.
 
-Where a page marks its article, everything outside is left out. Where it doesn't, element subtrees
+Where a page marks its article, everything outside is left out. The element subtrees that are left
 are hashed and counted for each host, and those that recur on many different pages of that host are
 its template and go. Menus, forms, adverts, comments and the like go by their elements and names.
 """
@@ -73,8 +73,8 @@ def _apart_by_name(tag: str, attributes: str, in_article: bool) -> bool:
 def page_blocks(html: str) -> tuple[list[str], list[list[int]]]:
     """The text blocks of a page in order and, for each, the hashes of the subtrees it lies in.
 
-    Only pages without an ``article`` or ``main`` element have hashes, and only of containers, so
-    paragraphs that several articles share aren't taken for a template.
+    Only containers have hashes, so paragraphs that several articles share aren't taken for a
+    template. In pages with an ``article`` or ``main`` element, only containers inside it have.
 
     Where a name would leave out an ``article`` or ``main``, the longest one of the page is its
     article, and neither that nor what holds it goes by name.
@@ -171,7 +171,8 @@ def _read(html: str, spared: frozenset[int] | None) -> tuple[list[str], list[lis
         pop()
     marked = any(m for _, m in blocks)
     kept = [k for k, (_, m) in enumerate(blocks) if m or not marked]
-    return ([blocks[k][0] for k in kept], [[] if marked else [n for n, _ in around[k]] for k in kept], doubtful, holders)
+    return ([blocks[k][0] for k in kept], [[n for n, within in around[k] if within or not marked] for k in kept],
+            doubtful, holders)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
