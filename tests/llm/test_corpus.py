@@ -102,6 +102,18 @@ def test_fingerprint_follows_order_and_repeats(spark):
     assert len({r[0] for r in rows}) == 4
 
 
+@pytest.mark.parametrize("first, gap", [(0x4E00, ""), (0x0E01, ""), (0x61, ""), (0x61, "\n")])
+def test_fingerprints_of_texts_without_spaces(spark, first, gap):
+    rng = random.Random(9)
+    one, other = (gap.join(chr(first + rng.randrange(26)) for _ in range(600)) for _ in range(2))
+    texts = [one, one[:len(one) * 2 // 3] + other[:len(one) // 3], other]
+    table = spark.createDataFrame([tuple(texts)], "a string, b string, c string")
+    a, b, c = (fingerprints.fingerprint(F.col(x)) for x in "abc")
+    edited, unlike = table.select(fingerprints.likeness(a, b), fingerprints.likeness(a, c)).first()
+    # Half of all k-mers are common, so about a quarter of the entries, which take two each, should be.
+    assert edited > 0.12 > 0.04 > unlike
+
+
 def test_neighbours_are_exact_and_find_most(spark):
     rng = np.random.default_rng(5)
     vectors = np.concatenate([rng.normal(size=(600, 8)), np.tile(rng.normal(size=8), (30, 1))])

@@ -1,6 +1,7 @@
 """Order MinHash: document fingerprints that follow edit distance.
 
-A text's k-mers are runs of ``WORDS`` words, numbered by occurrence so that repeats count. All are
+A text's k-mers are runs of ``WORDS`` words, or of characters where a script or a long run has no
+spaces, numbered by occurrence so that repeats count. All are
 hashed onto a ring. ``ENTRIES`` evenly spaced points of the ring each stand for one order of the
 k-mers: the minimal two are the next two from there on. They are put in text order and hashed
 together, so an entry survives an edit only if both k-mers do and keep their order.
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 WORDS = 3
 ENTRIES = 64
+# Characters of scripts that don't put spaces between words, and how long a word of any other may be.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+LONGEST_WORD = 40
 # Bits of a packed k-mer that hold its place, from 1, so that no k-mer equals a point of the ring.
 PLACE_BITS = 28
 
@@ -70,9 +74,16 @@ def _entries(kmers: Column) -> Column:
     return _let(F.sort_array(F.concat(kmers, F.lit(points).cast("array<long>"))), read)
 
 
+def _symbols(text: Column) -> Column:
+    """The words of a text; characters of unspaced scripts and of overlong words stand alone."""
+    apart = F.split(text, rf"\s|(?<={UNSPACED})|(?={UNSPACED})")
+    cut = F.flatten(F.transform(apart, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+    return F.when(text.rlike(rf"{UNSPACED}|\S{{{LONGEST_WORD + 1}}}"), cut).otherwise(F.split(text, r"\s"))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text, ``ENTRIES`` groups of four hex digits. Null counts as empty."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
+    words = F.transform(_symbols(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w))
     kmers = _let(words, lambda w: F.transform(w, lambda x, i: _packed(
         F.xxhash64(x, *[F.get(w, i + k) for k in range(1, WORDS)]), i + 1)))
     return F.array_join(_let(_let(F.sort_array(kmers), _numbered), _entries), "")
