@@ -240,3 +240,21 @@ def test_licence_notices(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = licences.find_notices(table, licences.train([words(random.Random(k), 12) for k in range(300)])).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(1, 1, "apache"), (5, 0, "mit")}
+
+
+def test_wrapped_licence_notices(spark):
+    notices = {"mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""", "gpl": """
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""", "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""}
+    plain = [words(random.Random(k), 12) for k in range(300)]
+    table = spark.createDataFrame([(f, "\n".join([*plain[:3], "", t.strip(), "", *plain[3:6]])) for f, t in notices.items()],
+                                  "doc_id string, text string")
+    got = licences.find_notices(table, licences.train(plain)).collect()
+    assert sorted((r.doc_id, r.family, r.paragraph) for r in got) == [("bsd", "bsd", 4), ("gpl", "gpl", 4), ("mit", "mit", 4)]
+    assert all(r.template_share == 1 and "\n" in r.notice for r in got)

@@ -77,6 +77,33 @@ def _scores(model: NoticeModel, buckets: np.ndarray, of: np.ndarray, n: int) ->
     return np.stack(sums, axis=1) / size[:, None] + model.bias
 
 
+def _runs(model: NoticeModel, hasher: WordHasher, data: np.ndarray, starts: np.ndarray,
+          doc: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Runs of two and more adjacent lines: where they begin, their number of lines and their log odds.
+
+    They end before an empty line, or once they have room for the longest template after their first line.
+    """
+    n = len(doc)
+    words, bounds = hasher.words(data, starts)
+    both = mix(words[:-1] + (words[1:] ^ np.uint64(0x5DEECE66D)))
+    # Sums over all words, and over all pairs that end with a word, up to each place.
+    single, pair = np.zeros((2, len(words) + 1, len(model.families)))
+    for sums, grams, skip in ((single, words, 1), (pair, both, 2)):
+        buckets = (grams % np.uint64(BUCKETS)).astype(np.int64)
+        known = np.flatnonzero(model.weights[:, 0][buckets] != 0)
+        sums[known + skip] = model.weights[buckets[known]]
+        np.cumsum(sums, axis=0, out=sums)
+    empty = np.diff(bounds) == 0
+    stops = np.append(np.flatnonzero(empty | (np.diff(doc, prepend=-1) > 0)), n)
+    ends = np.minimum(np.searchsorted(bounds, bounds[1:] + LONGEST_TEMPLATE), stops[np.searchsorted(stops, np.arange(n), "right")])
+    first, lines = np.flatnonzero(~empty), 2
+    while len(first := first[first + lines <= ends[first]]):
+        a, b = bounds[first], bounds[first + lines]
+        sums = single[b] - single[a] + pair[b] - pair[a + 1]
+        yield first, lines, sums / np.sqrt(2 * (b - a) - 1)[:, None] + model.bias
+        lines += 1
+
+
 def train(ordinary: list[str], templates: dict[str, list[str]] = TEMPLATES,
           rounds: int = 300, rate: float = 3.0, shrink: float = 1e-4) -> NoticeModel:
     """Multinomial logistic regression of the templates against ordinary paragraphs.
@@ -114,6 +141,7 @@ def train(ordinary: list[str], templates: dict[str, list[str]] = TEMPLATES,
 
 
 _WORDS = re.compile(r"[a-z0-9]+")
+LONGEST_TEMPLATE = max(len(_WORDS.findall(t.lower())) for some in TEMPLATES.values() for t in some)
 
 
 def closest_template(text: str, family: str) -> float:
@@ -131,15 +159,33 @@ def _finder(shared, text_col: str) -> Callable:
                 starts, doc = _paragraphs(data, offsets)
                 if not len(doc):
                     continue
+                taken = np.zeros(len(doc), bool)
+
+                def judge(k: int, lines: int, odds: np.ndarray) -> tuple | None:
+                    family = model.families[int(odds.argmax())]
+                    text = data[starts[k]:starts[k + lines]].tobytes().decode(errors="replace").strip()
+                    common = closest_template(text, family)
+                    if common < LEAST_COMMON:
+                        return None
+                    chance = np.exp(odds - np.logaddexp.reduce(np.append(odds, 0))).max()
+                    first = int(np.searchsorted(doc, doc[k]))
+                    return row + int(doc[k]), int(k) - first, family, float(chance), common, text
+
                 odds = _scores(model, *_grams(hasher, data, starts), len(doc))
                 for k in np.flatnonzero(odds.max(axis=1) > 0):
-                    family = model.families[int(odds[k].argmax())]
-                    text = data[starts[k]:starts[k + 1]].tobytes().decode(errors="replace").strip()
-                    common = closest_template(text, family)
-                    if common >= LEAST_COMMON:
-                        chance = np.exp(odds[k] - np.logaddexp.reduce(np.append(odds[k], 0))).max()
-                        first = int(np.searchsorted(doc, doc[k]))
-                        found.append((row + int(doc[k]), int(k) - first, family, float(chance), common, text))
+                    if notice := judge(k, 1, odds[k]):
+                        found.append(notice)
+                        taken[k] = True
+                wrapped = []
+                for first, lines, odds in _runs(model, hasher, data, starts, doc):
+                    for i in np.flatnonzero(odds.max(axis=1) > 0):
+                        k = int(first[i])
+                        if not taken[k:k + lines].any() and (notice := judge(k, lines, odds[i])):
+                            wrapped.append((-notice[4], lines, k, notice))
+                for _, lines, k, notice in sorted(wrapped):  # the whole notice with the fewest lines around it
+                    if not taken[k:k + lines].any():
+                        found.append(notice)
+                        taken[k:k + lines] = True
             rows, *rest = zip(*found) if found else [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, rest, [
@@ -158,8 +204,9 @@ def ordinary_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def find_notices(docs: DataFrame, model: NoticeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every licence notice: the id, ``paragraph`` (line number from 0), ``family``, ``probability``,
-    ``template_share`` and the ``notice`` itself. All lines of whole texts are judged; null texts have none.
+    """Every licence notice: the id, ``paragraph`` (number of its first line, from 0), ``family``,
+    ``probability``, ``template_share`` and the ``notice`` itself. All lines of whole texts are judged, and
+    runs of adjacent lines, as notices may be wrapped; null texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
