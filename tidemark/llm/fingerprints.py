@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WORDS = 3
 ENTRIES = 64
 # Characters of scripts that don't put spaces between words, and how long a word of any other may be.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+UNSPACED = r"[\x{E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]]"
 LONGEST_WORD = 40
 # Bits of a packed k-mer that hold its place, from 1, so that no k-mer equals a point of the ring.
 PLACE_BITS = 28
