@@ -196,18 +196,54 @@ def _list_tags(column: pa.Array) -> np.ndarray:
 
 
 def _keyer(length: int) -> Callable:
+    """Each document's spans, equal ones once."""
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = SpanFinder(length)
         for batch in batches:
             for row, data, offsets in slices(batch.column("text"), PIECE):
                 start, _, key, content, loops = finder.find(data, offsets)
                 doc = row + np.searchsorted(offsets, start, "right") - 1
+                first = np.unique(_tag(content, doc), return_index=True)[1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(doc)), pa.array(key.view(np.int64)), pa.array(content.view(np.int64)),
-                     pa.array(loops)], ["doc", "key", "span", "loops"])
+                    [batch.column("doc").take(pa.array(doc[first])), pa.array(key[first].view(np.int64)),
+                     pa.array(content[first].view(np.int64)), pa.array(loops[first])], ["doc", "key", "span", "loops"])
     return spans
 
 
+def _sorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans that aren't simply new, from one range of all spans sorted by key, span and document.
+
+    ``crowd`` is 0 for a span that an earlier document holds, and else the number of different spans that
+    share its key. The first and the last key of a range may go on in others, so they count as crowded.
+    """
+    names = ["key", "span", "doc", "loops"]
+
+    def judge(held: list[np.ndarray], edge: bool) -> pa.RecordBatch:
+        key, span, doc, loops = held
+        new_key = np.append(True, key[1:] != key[:-1])
+        new_span = new_key | np.append(True, span[1:] != span[:-1])
+        group = np.cumsum(new_key) - 1
+        crowd = np.bincount(group, new_span).astype(np.int64)[group]
+        if edge:
+            crowd[group == 0] = CROWD + 1
+        asked = ~new_span | (crowd > 1) | loops
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x[asked]) for x in (doc, span, np.where(new_span, crowd, 0))], ["doc", "span", "crowd"])
+
+    held, edge = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = [batch.column(c).to_numpy(zero_copy_only=False) for c in names]
+        held = new if held is None else [np.concatenate(pair) for pair in zip(held, new)]
+        last = int(np.searchsorted(held[0], held[0][-1]))  # the last key may go on in the next batch
+        if last:
+            yield judge([x[:last] for x in held], edge)
+            held, edge = [x[last:] for x in held], False
+    if held is not None:
+        yield judge(held, True)
+
+
 def _cutter(length: int) -> Callable:
     """The text of each document's open spans, each where it first stands."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,17 +269,17 @@ def _cutter(length: int) -> Callable:
 
 
 def _indexer(length: int) -> Callable:
-    """Ranges of windows that begin nowhere earlier, from span texts sorted by key."""
+    """Ranges of windows that also begin earlier, from span texts sorted by key."""
     def judge(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.sort_by([("doc", "ascending"), ("at", "ascending")])
         new = first_windows(rows.column("text").to_pylist(), length)
         sizes = np.asarray([len(x) for x in new])
         row = np.repeat(np.arange(len(new)), sizes)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        new = np.concatenate(new)
-        before = np.concatenate([[False], new[:-1]]) & (place > 0)
-        after = np.concatenate([new[1:], [False]]) & (place < sizes[row] - 1)
-        first, last = np.flatnonzero(new & ~before), np.flatnonzero(new & ~after)
+        again = ~np.concatenate(new)
+        before = np.append(False, again[:-1]) & (place > 0)
+        after = np.append(again[1:], False) & (place < sizes[row] - 1)
+        first, last = np.flatnonzero(again & ~before), np.flatnonzero(again & ~after)
         of = row[first]
         return pa.RecordBatch.from_arrays(
             [pa.array(rows.column("doc").to_numpy()[of]), pa.array(rows.column("at").to_numpy()[of] + place[first]),
@@ -288,25 +324,25 @@ def _spreader(length: int) -> Callable:
 
 
 def _remover(length: int) -> Callable:
-    """Removes what new windows don't cover: the repeated ones, with all their bytes."""
+    """Removes all bytes of repeated windows."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = SpanFinder(length)
         for batch in batches:
-            whole = np.sort(_list_tags(batch.column("whole")))
-            new_row = np.repeat(np.arange(len(batch)), batch.column("at").value_lengths().fill_null(0).to_numpy())
-            new_at, new_count = (batch.column(c).flatten().to_numpy() for c in ("at", "count"))
+            later = np.sort(_list_tags(batch.column("later")))
+            judged_row = np.repeat(np.arange(len(batch)), batch.column("at").value_lengths().fill_null(0).to_numpy())
+            judged = [batch.column(c).flatten().to_numpy() for c in ("at", "count", "sign")]
             for row, data, offsets in slices(batch.column("text"), PIECE):
                 start, count, _, content, _ = finder.find(data, offsets)
-                doc = np.searchsorted(offsets, start, "right") - 1
-                tag, first = np.unique(_tag(content, row + doc), return_index=True)
-                first = first[np.isin(tag, whole)]
-                mine = slice(*np.searchsorted(new_row, [row, row + len(offsets) - 1]))
-                # Count, at every byte, the windows that begin there or a little earlier and are to go.
+                tag, first = np.unique(_tag(content, row + np.searchsorted(offsets, start, "right") - 1), return_index=True)
+                again = np.ones(len(start), bool)
+                again[first[~np.isin(tag, later)]] = False
+                mine = slice(*np.searchsorted(judged_row, [row, row + len(offsets) - 1]))
+                at, windows, sign = (x[mine] for x in judged)
+                # Add up at every byte whether the window that begins there is repeated.
                 change = np.zeros(len(data) + 1, np.int64)
-                for a, n, sign in ((start, count, 1), (start[first], count[first], -1),
-                                   (offsets[new_row[mine] - row] + new_at[mine], new_count[mine], -1)):
-                    np.add.at(change, a, sign)
-                    np.add.at(change, a + n, -sign)
+                for a, n, by in ((start[again], count[again], 1), (offsets[judged_row[mine] - row] + at, windows, sign)):
+                    np.add.at(change, a, by)
+                    np.add.at(change, a + n, -by)
                 going = np.flatnonzero(np.cumsum(change[:-1]))
                 change[:] = 0
                 change[going] += 1
@@ -350,23 +386,27 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     """
     docs = _numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
     spans = docs.mapInArrow(_keyer(length), "doc long, key long, span long, loops boolean")
-    firsts = materialize(spans.groupBy("key", "span").agg(F.min("doc").alias("doc"), F.max("loops").alias("loops")), "first-spans")
-    crowds = firsts.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    is_open = F.expr("loops or crowd is not null")
-    lists = materialize(firsts.join(crowds, "key", "left").groupBy("doc").agg(
-        F.collect_list(F.when(~is_open, F.col("span"))).alias("whole"),
-        F.collect_list(F.when(is_open, F.struct("span", F.coalesce("crowd", F.lit(1)).alias("crowd")))).alias("open")), "span-lists")
+    place = ["key", "span", "doc"]  # unique, so the ranges are even however often a span stands in the corpus
+    judged = spans.repartitionByRange(*place).sortWithinPartitions(*place).select("key", "span", "doc", "loops").mapInArrow(
+        _sorter, "doc long, span long, crowd long")
+    lists = materialize(judged.groupBy("doc").agg(
+        F.collect_list(F.expr("if(crowd = 0, span, null)")).alias("later"),
+        F.collect_list(F.expr("if(crowd > 0, struct(span, crowd), null)")).alias("open")), "span-lists")
     texts = materialize(
         docs.join(lists.where("size(open) > 0"), "doc").select("doc", "text", F.col("open.span").alias("open"), F.col("open.crowd").alias("crowd"))
         .mapInArrow(_cutter(length), "key long, crowd long, doc long, at long, text binary"), "span-texts")
-    indexed = texts.where(F.col("crowd") <= CROWD).repartition("key").sortWithinPartitions("key").mapInArrow(
-        _indexer(length), "doc long, at long, count long")
-    spread = texts.where(F.col("crowd") > CROWD).mapInArrow(_spreader(length), "key long, window long, doc long, at long")
-    spread = spread.groupBy("key", "window").agg(F.min(F.struct("doc", "at")).alias("first")).select(
-        "first.doc", "first.at", F.lit(1).cast("long").alias("count"))
-    new = indexed.unionByName(spread).groupBy("doc").agg(F.collect_list(F.struct("at", "count")).alias("new"))
-    return docs.join(lists.select("doc", "whole"), "doc", "left").join(new, "doc", "left").select(
-        "id", "text", "whole", F.col("new.at").alias("at"), F.col("new.count").alias("count")).mapInArrow(
+    repeated = texts.where(F.col("crowd") <= CROWD).repartition("key").sortWithinPartitions("key").mapInArrow(
+        _indexer(length), "doc long, at long, count long").withColumn("sign", F.lit(1).cast("long"))
+    # Of a crowded key, all windows go but for the first of each content.
+    crowded = texts.where(F.col("crowd") > CROWD)
+    spread = crowded.mapInArrow(_spreader(length), "key long, window long, doc long, at long")
+    new = spread.groupBy("key", "window").agg(F.min(F.struct("doc", "at")).alias("first")).selectExpr(
+        "first.doc", "first.at", "1L as count", "-1L as sign")
+    every = crowded.selectExpr("doc", "at", f"octet_length(text) - {length - 1}L as count", "1L as sign")
+    ranges = repeated.unionByName(new).unionByName(every).groupBy("doc").agg(
+        F.collect_list(F.struct("at", "count", "sign")).alias("ranges"))
+    return docs.join(lists.where("size(later) > 0").select("doc", "later"), "doc", "left").join(ranges, "doc", "left").select(
+        "id", "text", "later", "ranges.at", "ranges.count", "ranges.sign").mapInArrow(
         _remover(length), "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("id", id_col)
 
 
