@@ -335,7 +335,7 @@ def _remover(length: int) -> Callable:
                 start, count, _, content, _ = finder.find(data, offsets)
                 tag, first = np.unique(_tag(content, row + np.searchsorted(offsets, start, "right") - 1), return_index=True)
                 again = np.ones(len(start), bool)
-                again[first[~np.isin(tag, later)]] = False
+                again[first] = np.searchsorted(later, tag, "right") > np.searchsorted(later, tag)
                 mine = slice(*np.searchsorted(judged_row, [row, row + len(offsets) - 1]))
                 at, windows, sign = (x[mine] for x in judged)
                 # Add up at every byte whether the window that begins there is repeated.
