@@ -51,11 +51,10 @@ def normalize_changes(raw: DataFrame, snapshot: bool = True, databases: list[str
         src = src.filter(F.try_element_at(parts, F.lit(2)).isin(*databases))
     if tables:
         src = src.filter(F.try_element_at(parts, F.lit(3)).isin(*tables))
-    # Replays are captured later than the original, so the earliest capture wins;
-    # the struct order makes the choice deterministic even when records conflict.
-    fields = ["captured_at", "database", "table_name", "type", "before", "after", "source_ts"]
-    chosen = (envelope(src).groupBy("seq").agg(F.min(F.struct(*fields)).alias("_c"))
-              .select("seq", *[F.col(f"_c.{c}").alias(c) for c in fields[1:]], F.col("_c.captured_at").alias("captured_at")))
+    # Replays are captured later than the original, so the earliest capture wins. Records that conflict
+    # are compared as they came.
+    fields = ["captured_at", "topic", "op", "before", "after", "source_ts"]
+    chosen = envelope(src.groupBy("seq").agg(F.min(F.struct(*fields)).alias("_c")).select("seq", "_c.*"))
     # Only now, so that a seq keeps the same record with and without the snapshot.
     return chosen if snapshot else chosen.filter(F.col("type") != "read")
 
@@ -97,7 +96,7 @@ def match_rules(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Attach to each change the rule in force at its ``source_ts`` (left join).
 
     Adds ``sink_type, sink_table, sink_columns, sink_pk, sink_extend`` and
-    ``has_rule``. The rule table is broadcast behind a row-count check.
+    ``has_rule``. Adaptive execution broadcasts the rule table if it is small.
     """
     iv = rule_intervals(rule_changes).withColumnRenamed("source_table", "_rt").withColumnRenamed(
         "operate_type", "_ro").withColumn("_has_rule", F.lit(True))

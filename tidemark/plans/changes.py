@@ -16,13 +16,11 @@ CAPTURE_CHANGES_SQL = """
 WITH env AS (
   SELECT seq, split_part(topic, '.', 2) AS database, split_part(topic, '.', 3) AS table_name,
          CASE op WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' WHEN 'd' THEN 'delete' WHEN 'r' THEN 'read' END AS type,
-         coalesce(before, '{}') AS before, coalesce(after, '{}') AS after, source_ts, captured_at, op
-  FROM binlog_events {where})
-SELECT seq, database, table_name, type, before, after FROM (
-  SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at, database, table_name, type, before, after,
-                                                        source_ts) AS rn
-  FROM env)
-WHERE rn = 1
+         coalesce(before, '{}') AS before, coalesce(after, '{}') AS after, op
+  FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY captured_at, topic, op NULLS FIRST, before NULLS FIRST,
+                                                              after NULLS FIRST, source_ts) AS rn FROM binlog_events)
+  WHERE rn = 1)
+SELECT seq, database, table_name, type, before, after FROM env {where}
 """
 CAPTURE_ALL_SQL = CAPTURE_CHANGES_SQL.replace("{where}", "")
 CAPTURE_FROM_LATEST_SQL = CAPTURE_CHANGES_SQL.replace("{where}", "WHERE op <> 'r'")

@@ -9,26 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators import changes as C
+from tidemark.streaming.store import BucketStore, SeenPositions
 from tidemark.streaming.topics import for_each_batch, is_complete, list_dirs, read_batches, write_batch
 
-DEDUPE_DELAY = "1 hour"
-ENVELOPE = ["seq", "database", "table_name", "type", "before", "after", "source_ts", "captured_at"]
+def capture_changes_stream(raw: DataFrame, out: str, checkpoint: str):
+    """Start continuous capture: each change goes to the change topic once.
 
-
-def unique_changes(raw: DataFrame, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Envelopes of a change stream with replays (repeated seq) removed.
-
-    Replays carry their change's ``source_ts``; the key state is dropped once the
-    watermark on source time passes ``dedupe_delay``.
+    Of the records of one ``seq`` in a batch, the one is taken that the batch job takes; in later batches
+    they are replays, which are recognised by ``seq`` whenever they come.
     """
-    return (C.envelope(raw).withWatermark("source_ts", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    seen = SeenPositions(raw.sparkSession, f"{checkpoint}/seen", "seq")
 
-
-def capture_changes_stream(raw: DataFrame, out: str, checkpoint: str, dedupe_delay: str = DEDUPE_DELAY):
-    """Start continuous capture: envelopes written once per seq to the raw change topic."""
-    return for_each_batch(unique_changes(raw, dedupe_delay), lambda b, i: write_batch(b, out, i),
-                          checkpoint, "capture_changes")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changes = C.normalize_changes(batch).persist()
+        write_batch(seen.unseen(changes, batch_id), out, batch_id)
+        seen.remember(changes, batch_id)
+        changes.unpersist()
+    return for_each_batch(raw, sink, checkpoint, "capture_changes")
 
 
 def rules_stream(rule_changes: DataFrame, out: str, checkpoint: str):
@@ -76,11 +73,19 @@ def route_database_stream(spark: SparkSession, changes: DataFrame, rule_log: str
 SNAPSHOT_SCHEMA = "sink_table string, id string, column_name string, value string, seq long"
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete dimension snapshot under ``root`` (``v=<batch id>`` folders)."""
-    done = sorted((int(d[2:]) for d in list_dirs(spark, root) if d.startswith("v=")
-                   and is_complete(spark, f"{root}/{d}")), reverse=True)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root}/v={done[0]}") if done else None
+def _newest_cells(cells: DataFrame) -> DataFrame:
+    return (cells.groupBy("sink_table", "id", "column_name").agg(F.max_by(F.struct("value", "seq"), "seq").alias("_c"))
+            .select("sink_table", "id", "column_name", "_c.value", "_c.seq"))
+
+
+def dimension_store(spark: SparkSession, root: str) -> BucketStore:
+    """The cells of all dimension tables, in buckets by table and row."""
+    return BucketStore(spark, f"{root}/cells", SNAPSHOT_SCHEMA, ["sink_table", "id"], _newest_cells)
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension cells as of the last complete batch."""
+    return dimension_store(spark, root).read()
 
 
 def ensure_dimensions(spark: SparkSession, schemas: DataFrame, root: str) -> None:
@@ -94,24 +99,14 @@ def ensure_dimensions(spark: SparkSession, schemas: DataFrame, root: str) -> Non
 
 
 def dimension_upsert_stream(spark: SparkSession, dims: DataFrame, schemas: DataFrame, root: str, checkpoint: str):
-    """Start upserting routed dimension rows into versioned snapshots under ``root``.
+    """Start upserting routed dimension rows into the tables under ``root``.
 
-    Each batch merges its cells into the previous snapshot (greatest seq per cell wins)
-    and writes ``v=<batch id>``; a version counts only once its commit marker exists,
-    and a batch whose version is already complete is skipped.
+    The greatest seq of each cell wins. A batch writes only to the buckets of the rows that it changes.
     """
     ensure_dimensions(spark, schemas, root)
+    store = dimension_store(spark, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/snapshots/v={batch_id}"
-        if is_complete(spark, target):
-            return
         routed = batch.withColumn("data_map", F.try_parse_json("data").try_cast("map<string,variant>"))
-        cells = C.dimension_cells(routed, schemas)
-        prev = latest_snapshot(spark, f"{root}/snapshots")
-        merged = cells if prev is None else prev.unionByName(cells)
-        snap = (merged.groupBy("sink_table", "id", "column_name")
-                .agg(F.max_by(F.struct("value", "seq"), "seq").alias("_c"))
-                .select("sink_table", "id", "column_name", "_c.value", "_c.seq"))
-        snap.write.mode("overwrite").parquet(target)
+        store.add(C.dimension_cells(routed, schemas), batch_id)
     return for_each_batch(dims, sink, checkpoint, "dimension_upsert")

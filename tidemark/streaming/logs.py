@@ -1,8 +1,7 @@
 """Streaming log cleaning, unique visits and bounces.
 
-Per-device state lives in ``applyInPandasWithState``; only the rows that need a
-decision go through Python (claims of the new flag, entry pages), everything else
-stays in Spark expressions.
+Read offsets, devices that claimed to be new and visits are remembered as tables beside the
+checkpoint. Only bounces wait for a timer, so their pages go through ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
@@ -18,55 +17,40 @@ from pyspark.sql.types import StructType
 from tidemark import BUSINESS_TZ
 from tidemark.functions.time import local_date
 from tidemark.operators import logs as L
+from tidemark.streaming.store import BucketStore, SeenPositions
 from tidemark.streaming.topics import for_each_batch, read_batches, write_batch
 
-DEDUPE_DELAY = "10 minutes"
-VISIT_STATE_MS = 24 * 3600 * 1000
-
-
-def _first_claim(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Claims of one device in a batch: the first to arrive ever keeps '1'."""
-    claims = pd.concat(list(pdfs)).sort_values("log_offset")
-    flags = ["0"] * len(claims)
-    if not state.exists:
-        flags[0] = "1"
-        state.update((True,))
-    yield pd.DataFrame({"log_offset": claims["log_offset"].to_numpy(), "claim_is_new": flags})
-
-
-def clean_logs_stream(raw: DataFrame, out: str, checkpoint: str, dedupe_delay: str = DEDUPE_DELAY):
+def clean_logs_stream(raw: DataFrame, out: str, checkpoint: str):
     """Start continuous log cleaning over a raw log stream ``(log_offset, received_at, line)``.
 
-    Offset copies are dropped within ``dedupe_delay`` of arrival time. The new flag is
-    repaired by arrival: per device, the first claim to arrive keeps "1" (state kept
-    without expiry). Each micro-batch fans out to ``dirty``, ``start``, ``page`` and
-    ``display`` topics under ``out``. Returns the running query.
+    Copies of an offset are dropped whenever they come, and no first-time row is, however late. The new
+    flag is repaired by arrival: per device, the first claim to arrive keeps "1", for good. Each micro-batch
+    fans out to ``dirty``, ``start``, ``page`` and ``display`` topics under ``out``. Returns the running query.
     """
-    unique = raw.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["log_offset"])
-    parsed = L.parse_logs(unique)
-    claims = (parsed.filter(F.col("is_clean") & (F.col("is_new_raw") == "1")).select("mid", "log_offset")
-              .groupBy("mid").applyInPandasWithState(
-                  _first_claim, "log_offset long, claim_is_new string", "claimed boolean", "append",
-                  GroupStateTimeout.NoTimeout))
-    tagged = parsed.withColumn("_claim", F.lit(False)).unionByName(
-        claims.withColumn("_claim", F.lit(True)), allowMissingColumns=True)
+    spark = raw.sparkSession
+    seen = SeenPositions(spark, f"{checkpoint}/seen", "log_offset")
+    claimed = BucketStore(spark, f"{checkpoint}/claimed", "mid string", ["mid"], lambda rows: rows.distinct())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rows = batch.filter(~F.col("_claim")).drop("_claim", "claim_is_new")
-        decided = batch.filter("_claim").select("log_offset", "claim_is_new")
-        clean = (rows.filter("is_clean").drop("line", "is_clean").join(decided, "log_offset", "left")
-                 .withColumn("is_new", F.coalesce("claim_is_new", "is_new_raw")).drop("claim_is_new"))
-        clean.persist()
-        write_batch(L.dirty_messages(rows), f"{out}/dirty", batch_id)
+        parsed = L.parse_logs(seen.unseen(batch.dropDuplicates(["log_offset"]), batch_id)).persist()
+        claims = parsed.filter(F.col("is_clean") & (F.col("is_new_raw") == "1")).groupBy("mid").agg(
+            F.min("log_offset").alias("log_offset"))
+        first = claims.join(claimed.read(batch_id, claims), "mid", "left_anti").persist()
+        kept = first.select("log_offset", F.lit(True).alias("_first"))
+        flag = F.when((F.col("is_new_raw") == "1") & F.col("_first").isNull(), "0").otherwise(F.col("is_new_raw"))
+        clean = (parsed.filter("is_clean").drop("line", "is_clean").join(kept, "log_offset", "left")
+                 .withColumn("is_new", flag).drop("_first").persist())
+        write_batch(L.dirty_messages(parsed), f"{out}/dirty", batch_id)
         write_batch(L.start_logs(clean).drop("displays"), f"{out}/start", batch_id)
         pages = L.page_logs(clean, with_page_only=False)
         write_batch(pages.drop("displays"), f"{out}/page", batch_id)
         write_batch(L.explode_displays(pages), f"{out}/display", batch_id)
-        clean.unpersist()
-        batch.unpersist()
+        claimed.add(first, batch_id)
+        seen.remember(batch, batch_id)
+        for table in (clean, first, parsed):
+            table.unpersist()
 
-    return for_each_batch(tagged, sink, checkpoint, "clean_logs")
+    return for_each_batch(raw, sink, checkpoint, "clean_logs")
 
 
 def clean_logs_result(spark: SparkSession, out: str, schemas: dict[str, StructType]) -> DataFrame:
@@ -92,39 +76,25 @@ def clean_logs_result(spark: SparkSession, out: str, schemas: dict[str, StructTy
 
 
 VISIT_COLUMNS = ["mid", "visit_date", "log_offset", "ts", "uid", "ar", "ch", "vc", "is_new"]
-VISIT_SCHEMA = ("mid string, visit_date date, log_offset long, ts timestamp, uid string, ar string, "
-                "ch string, vc string, is_new string")
-
-
-def _first_visit(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(pdfs))
-    newest = int(rows["ts"].max().value // 10**6)
-    if not state.exists:
-        first = rows.sort_values("log_offset").head(1)
-        state.update((newest,))
-        yield first[VISIT_COLUMNS]
-    else:
-        newest = max(newest, state.get[0])
-        state.update((newest,))
-    state.setTimeoutTimestamp(newest + VISIT_STATE_MS)
 
 
 def daily_unique_visits_stream(pages: DataFrame, out: str, checkpoint: str, tz: str = BUSINESS_TZ):
     """Start the unique-visit stream over a page topic stream.
 
-    Emits, per (device, business day), the first entry page to arrive. The state of a
-    (device, day) expires once the event-time watermark (a day behind the newest page)
-    passes a day after its newest page; pages later than the watermark are dropped.
+    Emits, per (device, business day), the first entry page to arrive, however late it is.
     """
-    entries = (pages.filter(F.col("has_page") & F.col("is_entry"))
-               .withColumn("visit_date", local_date(F.col("ts"), tz)).select(*VISIT_COLUMNS)
-               .withWatermark("ts", "1 day"))
-    visits = entries.groupBy("mid", "visit_date").applyInPandasWithState(
-        _first_visit, VISIT_SCHEMA, "newest_ms long", "append", GroupStateTimeout.EventTimeTimeout)
-    return for_each_batch(visits, lambda b, i: write_batch(b, out, i), checkpoint, "daily_unique_visits")
+    seen = BucketStore(pages.sparkSession, f"{checkpoint}/visited", "mid string, visit_date date", ["mid"],
+                       lambda rows: rows.distinct())
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        entries = batch.filter(F.col("has_page") & F.col("is_entry")).withColumn("visit_date", local_date(F.col("ts"), tz))
+        rest = VISIT_COLUMNS[2:]
+        first = entries.groupBy("mid", "visit_date").agg(F.min(F.struct(*rest)).alias("_v")).select("mid", "visit_date", "_v.*")
+        new = first.join(seen.read(batch_id, first), ["mid", "visit_date"], "left_anti").persist()
+        write_batch(new.select(*VISIT_COLUMNS), out, batch_id)
+        seen.add(new, batch_id)
+        new.unpersist()
+    return for_each_batch(pages, sink, checkpoint, "daily_unique_visits")
 
 
 BOUNCE_SCHEMA = "log_offset long, mid string, ts timestamp, ch string, vc string, ar string, is_new string, reason string"
