@@ -169,6 +169,25 @@ def test_language_of_held_out_texts(spark):
     assert language.relabel(odd, trees).count() == 0
 
 
+def test_models_without_anything_to_learn_from(spark, docs):
+    labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        model = toxicity.fit(docs, known)
+        assert toxicity.score_toxicity(docs, model).where("predicted = 0 and score < 0.01").count() == docs.count()
+    trees = language.fit(docs.limit(0))
+    assert {(r.lang_pred, r.score) for r in language.with_language(docs.drop("score"), trees).collect()} == {("und", 0.0)}
+    assert language.with_language(docs.limit(0), trees).count() == 0
+
+
+def test_a_long_text_leaves_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(language, "BYTES_PER_LANGUAGE", 4000)
+    rows = [(0, "zzz " * 900, "aa", ""), (1, "yy " * 2000, "aa", ""), *((i, "kalo mito " * 9, "aa", "") for i in range(2, 20)),
+            *((i, "zurs apfe " * 9, "bb", "") for i in range(20, 40))]
+    trees = language.fit(spark.createDataFrame(rows, DOC))
+    asked = spark.createDataFrame([(1, "kalo mito kalo", None, ""), (2, "zurs apfe", None, "")], DOC)
+    assert [r.lang_pred for r in language.with_language(asked, trees).orderBy("doc_id").collect()] == ["aa", "bb"]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(6)
     make = lambda bad: " ".join([words(rng, 40), *(["grobnik", "vilecur"] if bad else []), words(rng, 40)])
@@ -195,6 +214,20 @@ def test_mix_of_odd_rows(docs):
     assert mixing.sample(docs.limit(0).withColumn("source", F.lit("a"))).count() == 0
 
 
+def test_mix_samples_unlisted_languages_and_leaves_columns_alone(spark):
+    rows = [(i, f"word{i} b c", "it" if i % 9 else None, "src0" if i % 5 else "x", f"t{i}", -i) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string, tokens int")
+    got = mixing.sample(table).collect()
+    assert 150 < len(got) < 500 and {r.lang for r in got} == {"it", None}
+    assert all(tuple(r) == rows[r.doc_id] for r in got)
+
+
+def test_scarce_sources_meet_their_target(spark):
+    rows = [(i, "en", "src0" if i % 8 == 0 else "x", "prose", 10) for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, source string, topic string, tokens long")
+    assert abs(mixing.fit_mix(table).shares["source"]["src0"] - 0.2) < 1e-6
+
+
 def test_url_rules_and_model(spark):
     table = [(1, "https://M.Example.NET/en/1?x=/de/", "m.example.net", "/en/1", "example.net/en/", "allow"),
              (2, "http://a.net/x#y", "a.net", "/x", "net/", "block"), (3, "http://a.net", "a.net", "", None, "allow"),
@@ -217,6 +250,8 @@ def test_url_rules_and_model(spark):
     ("<div class=sidebar-right><article class=related><p>the long story</p></article></div><div class=comments><article>"
      "nice</article></div>", "the long story"),
     ("<div class='content no-sidebar'><p>x</p></div>", "x"),
+    ("<article><p title=it's>hello</p><p>I don't know</p><a href='x>y' title = \"a'b>\">link</a><p it's>end</p></article>",
+     "hello\n\nI don't know\n\nlink\n\nend"),
     ("plain", "plain"), ("", ""), ("<p>a<!-- b --></p>c", "a\n\nc"), ("<div class=ad>x</div>y &lt;p&gt;", "y <p>")])
 def test_page_blocks(html, text):
     assert "\n\n".join(pages.page_blocks(html)[0]) == text

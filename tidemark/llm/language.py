@@ -124,19 +124,22 @@ def train(texts: dict[str, list[bytes]]) -> ContextTrees:
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
-    """Learn from about ``DOCS_PER_LANGUAGE`` documents of each language at most; null languages teach nothing."""
-    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    """Learn from about ``DOCS_PER_LANGUAGE`` documents of each language at most; null languages teach nothing.
+
+    Whole texts are used, the shortest first, as long as they fit into ``BYTES_PER_LANGUAGE``; longer ones
+    teach nothing. Without any text to learn from, all texts will be ``und``.
+    """
+    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.coalesce(F.octet_length(text_col), F.lit(0)) <= BYTES_PER_LANGUAGE)
     chosen = sample_ids(known.where("lang is not null").select("id", "lang"), "lang", DOCS_PER_LANGUAGE)
-    rows = known.select("id", "text").join(F.broadcast(chosen), "id").orderBy("lang", "id").toLocalIterator()
+    rows = known.select("id", "text").join(F.broadcast(chosen), "id").orderBy("lang", F.octet_length("text"), "id").toLocalIterator()
     texts: dict[str, list[bytes]] = {}
     room: dict[str, int] = {}
     for row in rows:
-        text = (row["text"] or "").encode()[:room.setdefault(row["lang"], BYTES_PER_LANGUAGE)]
-        room[row["lang"]] -= len(text)
-        texts.setdefault(row["lang"], []).append(text)
-    if not texts:
-        raise ValueError("no document has a language to learn from")
-    return train(texts)
+        text = (row["text"] or "").encode()
+        if len(text) <= room.setdefault(row["lang"], BYTES_PER_LANGUAGE):
+            room[row["lang"]] -= len(text)
+            texts.setdefault(row["lang"], []).append(text)
+    return train(texts or {UNDETERMINED: [b""]})
 
 
 def _predictor(shared, text_col: str) -> Callable:
@@ -162,7 +165,7 @@ def with_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text")
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     kind = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) & (F.col("lang_pred") != UNDETERMINED)
     return docs.mapInArrow(_predictor(shared, text_col), kind).withColumns({
         "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(letters, F.col("score")).otherwise(0.0)})

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OTHER = "other"
-# The share of all tokens that a sample holds.
+# The share of all tokens that a sample holds, and how far it may fall so that scarce values meet their target.
 KEEP = 0.5
+LEAST_KEEP = 0.25
 # The target mix of a training corpus. A value that isn't listed counts as "other".
 TARGETS = {
     "source": {"src0": 0.2, OTHER: 0.8},
-    "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, OTHER: 0.0},
+    "lang": {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.1, OTHER: 0.05},
     "topic": {"prose": 0.9, "table": 0.1},
 }
 
@@ -83,7 +84,8 @@ def fit_mix(docs: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, kee
     """Rake the token totals of ``docs`` (columns ``tokens`` and one per target) to the targets.
 
     The table of cells is as large as the product of the target lists, whatever the corpus. A
-    cell's probability is its raked share of the sample over the tokens it has.
+    cell's probability is its raked share of the sample over the tokens it has. Where ``keep`` would use a
+    cell up, less is kept, down to ``LEAST_KEEP``; a target still missed shows in ``Mix.shares``.
     """
     names = list(targets)
     cells = docs.groupBy(*[_cell(n, targets[n]).alias(n) for n in names]).agg(F.sum("tokens").alias("tokens")).collect()
@@ -93,7 +95,10 @@ def fit_mix(docs: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, kee
         totals[tuple(v.index(row[n]) for n, v in zip(names, values))] = row["tokens"] or 0
     if not totals.sum():
         return Mix(names, {}, {n: {} for n in names})
-    weights = rake(totals, [np.asarray(list(targets[n].values()), float) for n in names], keep)
+    goals = [np.asarray(list(targets[n].values()), float) for n in names]
+    free = rake(totals, goals, keep=1e-12)
+    keep = min(keep, max(LEAST_KEEP, (totals[free > 0] / totals.sum() / free[free > 0]).min()))
+    weights = rake(totals, goals, keep)
     chance = np.divide(weights * keep * totals.sum(), totals, out=np.zeros_like(totals), where=totals > 0)
     shares = {n: dict(zip(v, weights.sum(axis=tuple(a for a in range(len(names)) if a != i)).tolist()))
               for i, (n, v) in enumerate(zip(names, values))}
@@ -116,10 +121,17 @@ def drawn(id_col: str = "doc_id", seed: int = 7) -> Column:
 
 def sample(docs: DataFrame, targets: dict[str, dict[str, float]] = TARGETS, keep: float = KEEP,
            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The sampled rows with the columns they had. The topic comes from the text."""
-    sizes = docs.withColumns({"topic": topic(F.col(text_col)), "tokens": tokens(F.col(text_col))})
+    """The sampled rows with the columns they had. The topic comes from the text, not from a column.
+
+    A null source or language counts as "other". Null and empty texts have no tokens; they are drawn like
+    the other rows of their cell. Rows that share an id are drawn together or not at all.
+    """
+    marked = docs.withColumnsRenamed({c: f"_{c}" for c in docs.columns})
+    sizes = marked.withColumns({n: F.col(f"_{n}") for n in targets if n != "topic"}).withColumns(
+        {"topic": topic(F.col(f"_{text_col}")), "tokens": tokens(F.col(f"_{text_col}"))})
     mix = fit_mix(sizes, targets, keep)
-    return with_probability(sizes, mix, targets).where(drawn(id_col)).select(*docs.columns)
+    return with_probability(sizes, mix, targets).where(drawn(f"_{id_col}")).select(
+        [F.col(f"_{c}").alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark, base: str) -> DataFrame:

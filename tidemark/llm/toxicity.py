@@ -126,12 +126,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Learn from ``docs`` and the labels of some of them (1 toxic, 0 not).
 
     Uses about ``MOST_TOXIC`` toxic and ``MOST_UNLABELLED`` other documents at most, drawn by hash. The
-    labels' share of toxic documents is the class prior; without a toxic one there's an error.
+    labels' share of toxic documents is the class prior; without a toxic one, all scores are near 0.
     """
+    ignorant = ToxicityModel(np.zeros(BUCKETS, np.int32), np.zeros(0), -50.0)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("toxic is not null")
     prior = known.agg(F.avg("toxic")).first()[0]
     if not prior:
-        raise ValueError("no label marks a toxic document to learn from")
+        return ignorant
     prior = min(prior, 0.99)
     positives = sample_ids(known.where("toxic = 1"), "toxic", MOST_TOXIC)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -143,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= LEAST_SHARED)
     n = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not n[1]:
-        raise ValueError("no document that a label marks as toxic is at hand to learn from")
+        return ignorant
     share, usual = F.col("toxic") / n[1], (F.col("other") + 1) / (n[0] + 1)
     best = counts.where(share - usual > LEAST_DEVIATIONS * F.sqrt(usual / n[1])).orderBy(
         (share * F.log(share / usual)).desc(), "bucket").limit(FEATURES).collect()
