@@ -67,6 +67,24 @@ def _product(source, frame, sku, ts, set_):
                      PRODUCT_COUNTS + ["comment_ct", "good_comment_ct"], PRODUCT_MONEY, PRODUCT_IDS)
 
 
+def routed_measures(routed: DataFrame, tz: str = BUSINESS_TZ) -> dict[str, DataFrame]:
+    """The product measures that come straight from fact topics: favourites, carts, refunds and comments."""
+    at_create = parse_local_time(map_get(F.col("data_map"), "create_time"), tz)
+    sku = map_get(F.col("data_map"), "sku_id", "bigint")
+    feeds = {
+        "favor": ("dwd_favor_info", {"favor_ct": F.lit(1)}),
+        "cart": ("dwd_cart_info", {"cart_ct": F.lit(1)}),
+        "refund": ("dwd_order_refund_info", {
+            "refund_amount": map_get(F.col("data_map"), "refund_amount", "decimal(16,2)"),
+            "refund_order_id": map_get(F.col("data_map"), "order_id", "bigint")}),
+        "comment": ("dwd_comment_info", {
+            "comment_ct": F.lit(1),
+            "good_comment_ct": F.when(map_get(F.col("data_map"), "appraise") == GOOD_APPRAISE, 1).otherwise(0)}),
+    }
+    return {source: _product(source, routed.filter(F.col("sink_table") == topic), sku, at_create, set_).filter("ts is not null")
+            for source, (topic, set_) in feeds.items()}
+
+
 def product_measures(pages: DataFrame, displays: DataFrame, routed: DataFrame, order_wide: DataFrame,
                      payment_wide: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Clicks, displays, favourites, carts, orders, payments, refunds and comments per SKU."""
@@ -77,28 +95,7 @@ def product_measures(pages: DataFrame, displays: DataFrame, routed: DataFrame, o
     shown = displays.filter((F.col("item_type") == "sku_id") & item_sku.isNotNull())
     shown = _product("display", shown, item_sku, F.col("ts"), {"display_ct": F.lit(1)})
 
-    def topic(name):
-        return routed.filter(F.col("sink_table") == name)
-
-    def at_create(df):
-        return parse_local_time(map_get(F.col("data_map"), "create_time"), tz)
-
-    def sku(df):
-        return map_get(F.col("data_map"), "sku_id", "bigint")
-
-    feeds = [clicks, shown]
-    for source, table, set_ in [
-        ("favor", "dwd_favor_info", {"favor_ct": F.lit(1)}),
-        ("cart", "dwd_cart_info", {"cart_ct": F.lit(1)}),
-        ("refund", "dwd_order_refund_info", {
-            "refund_amount": map_get(F.col("data_map"), "refund_amount", "decimal(16,2)"),
-            "refund_order_id": map_get(F.col("data_map"), "order_id", "bigint")}),
-        ("comment", "dwd_comment_info", {
-            "comment_ct": F.lit(1),
-            "good_comment_ct": F.when(map_get(F.col("data_map"), "appraise") == GOOD_APPRAISE, 1).otherwise(0)}),
-    ]:
-        t = topic(table)
-        feeds.append(_product(source, t, sku(t), at_create(t), set_))
+    feeds = [clicks, shown, *routed_measures(routed, tz).values()]
     feeds.append(_product("order", order_wide, F.col("sku_id"), F.col("order_create_ts"), {
         "order_sku_num": F.col("sku_num"), "order_amount": F.col("split_total_amount"),
         "order_id": F.col("order_id")}))

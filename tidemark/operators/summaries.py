@@ -46,15 +46,25 @@ def product_stats(measures: DataFrame, dims: dict[str, DataFrame], size: str = "
 
 
 def product_window_agg(measures: DataFrame, size: str = "10 seconds", tz: str = BUSINESS_TZ) -> DataFrame:
-    """Per window (``_w``) and SKU: the summed and distinct-counted product measures."""
-    streaming = measures.isStreaming
-    return (measures.groupBy(window_key(F.col("ts"), size, tz).alias("_w"), "sku_id")
-           .agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m)
-                  for m in PRODUCT_COUNTS + ["comment_ct", "good_comment_ct"]],
-                *[F.coalesce(F.sum(m), F.lit(0)).cast("decimal(26,2)").alias(m) for m in PRODUCT_MONEY],
-                *[exact_distinct(c, streaming).cast("bigint").alias(n) for c, n in
-                  zip(PRODUCT_IDS, ["order_ct", "paid_order_ct", "refund_order_ct"])],
-                F.min("ts").alias("_ts")))
+    """Per window (``_w``) and SKU: the summed and distinct-counted product measures.
+
+    In batch, only the rows that carry an order id are made distinct, and then count like any other
+    measure; several distinct counts in one aggregate would multiply all rows.
+    """
+    window = window_key(F.col("ts"), size, tz).alias("_w")
+    total = lambda m, kind: F.coalesce(F.sum(m), F.lit(0)).cast(kind).alias(m)
+    sums = [*[total(m, "bigint") for m in PRODUCT_COUNTS + ["comment_ct", "good_comment_ct"]],
+            *[total(m, "decimal(26,2)") for m in PRODUCT_MONEY]]
+    orders = dict(zip(["order_ct", "paid_order_ct", "refund_order_ct"], PRODUCT_IDS))
+    if measures.isStreaming:
+        distinct = [exact_distinct(c, True).cast("bigint").alias(n) for n, c in orders.items()]
+        return measures.groupBy(window, "sku_id").agg(*sums, *distinct, F.min("ts").alias("_ts"))
+    keyed = measures.select("*", window)
+    ids = keyed.filter(F.col("source").isin("order", "payment", "refund"))
+    for name, column in orders.items():
+        once = ids.filter(F.col(column).isNotNull()).select("_w", "sku_id", column).distinct()
+        keyed = keyed.unionByName(once.select("_w", "sku_id", F.lit(1).alias(name)), allowMissingColumns=True)
+    return keyed.groupBy("_w", "sku_id").agg(*sums, *[total(n, "bigint") for n in orders], F.min("ts").alias("_ts"))
 
 
 def enrich_products(agg: DataFrame, dims: dict[str, DataFrame], size: str, tz: str) -> DataFrame:

@@ -131,7 +131,7 @@ def category_refund_rate(spark: SparkSession, base: str) -> DataFrame:
     """Refunded share of the ordered amount per third-level category."""
     w = Warehouse(spark, base)
     ordered = w.order_wide.select("category3_id", F.col("split_total_amount").alias("o"), F.lit(None).cast("decimal(16,2)").alias("r"))
-    refunds = lookup(_product_measures(spark, base, w).filter(F.col("source") == "refund"), w.dims["sku"], "sku_id", "k_")
+    refunds = lookup(M.routed_measures(w.routed)["refund"], w.dims["sku"], "sku_id", "k_")
     refunded = refunds.select(F.col("k_category3_id").alias("category3_id"), F.lit(None).cast("decimal(16,2)").alias("o"),
                               F.col("refund_amount").alias("r"))
     agg = (ordered.unionByName(refunded).groupBy("category3_id")
@@ -146,7 +146,7 @@ def category_refund_rate(spark: SparkSession, base: str) -> DataFrame:
 def spu_comment_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Good-review share per SPU, SPU taken from the SKU dimension."""
     w = Warehouse(spark, base)
-    comments = lookup(_product_measures(spark, base, w).filter(F.col("source") == "comment"), w.dims["sku"], "sku_id", "k_")
+    comments = lookup(M.routed_measures(w.routed)["comment"], w.dims["sku"], "sku_id", "k_")
     agg = (comments.groupBy(F.col("k_spu_id").alias("spu_id"))
            .agg(F.sum("comment_ct").cast("bigint").alias("comments"), F.sum("good_comment_ct").cast("bigint").alias("good_comments")))
     named = lookup(agg, w.dims["spu"], "spu_id", "s_")
