@@ -10,6 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# Session setting: how often running streams look for new rows, such as "10 seconds". Without it, a
+# stream processes what is there and stops.
+INTERVAL = "tidemark.stream.interval"
+
+
 def read_topic(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet topic directory as a stream; files are taken in arrival order."""
     reader = spark.readStream.schema(schema)
@@ -59,9 +64,13 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    name: str | None = None, output_mode: str = "append") -> StreamingQuery:
-    """Start ``stream`` with ``fn(batch_df, batch_id)`` as its sink, processing what is available."""
+    """Start ``stream`` with ``fn(batch_df, batch_id)`` as its sink.
+
+    It runs until stopped if the session sets ``INTERVAL``, and else until all available rows are processed.
+    """
+    interval = stream.sparkSession.conf.get(INTERVAL, None)
     w = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-         .foreachBatch(fn).trigger(availableNow=True))
+         .foreachBatch(fn).trigger(**({"processingTime": interval} if interval else {"availableNow": True})))
     if name:
         w = w.queryName(name)
     return w.start()
