@@ -6,7 +6,7 @@ import uuid
 from datetime import timedelta
 
 import pytest
-from conftest import T0, binlog, log_line, raw_logs
+from conftest import T0, binlog, log_line, raw_logs, rule_feed
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as C
@@ -77,6 +77,23 @@ def test_change_capture_takes_conflicting_and_late_records_like_the_batch_job(sp
     assert (first.table_name, first.type, json.loads(first.after)) == ("a", "insert", {"id": 2})
 
 
+def test_dimension_tables_of_later_rules_are_created(spark, root):
+    rules = [(1, "c", "user", "insert", "hbase", "dim_user", "id,name", 0)]
+    row = lambda table, seq, data: spark.createDataFrame(
+        [(seq, "hbase", table, "insert", json.dumps(data))], "seq long, sink_type string, sink_table string, type string, data string")
+    stream = feed(spark, root, [row("dim_user", 5, {"id": 1, "name": "a"})])
+    start = lambda: SC.dimension_upsert_stream(
+        spark, stream(), lambda: C.dimension_schemas(rule_feed(spark, rules)), f"{root}/dims", f"{root}/checkpoint")
+    run_available(start())
+    rules.append((2, "c", "shop", "insert", "hbase", "dim_shop", "id,city", 9))
+    row("dim_shop", 6, {"id": 4, "city": "b"}).write.parquet(f"{root}/feed/part=9")
+    run_available(start())
+    cells = SC.latest_snapshot(spark, f"{root}/dims").where("column_name <> 'id'").collect()
+    assert sorted((r.sink_table, r.id, r.column_name, r.value) for r in cells) == [("dim_shop", "4", "city", "b"), ("dim_user", "1", "name", "a")]
+    made = spark.read.parquet(f"{root}/dims/tables").select("sink_table", "column_name").collect()
+    assert sorted(map(tuple, made)) == [("dim_shop", "city"), ("dim_shop", "id"), ("dim_user", "id"), ("dim_user", "name")]
+
+
 def test_log_lines_a_day_late_are_kept_and_copies_are_not(spark, root):
     page = {"page_id": "home", "last_page_id": None}
     lines = lambda *offsets: raw_logs(spark, [(o, log_line(f"m{o % 3}", 1_714_500_000_000 + o, "1", page)) for o in offsets])

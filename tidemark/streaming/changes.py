@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,18 +96,21 @@ def ensure_dimensions(spark: SparkSession, schemas: DataFrame, root: str) -> Non
     if list_dirs(spark, path):
         existing = spark.read.parquet(path).select("sink_table").distinct()
         schemas = schemas.join(existing, "sink_table", "left_anti")
-    schemas.select(*cols).write.mode("append").partitionBy("sink_table").parquet(path)
+    if not schemas.isEmpty():
+        schemas.select(*cols).write.mode("append").partitionBy("sink_table").parquet(path)
 
 
-def dimension_upsert_stream(spark: SparkSession, dims: DataFrame, schemas: DataFrame, root: str, checkpoint: str):
+def dimension_upsert_stream(spark: SparkSession, dims: DataFrame, schemas: Callable[[], DataFrame], root: str, checkpoint: str):
     """Start upserting routed dimension rows into the tables under ``root``.
 
     The greatest seq of each cell wins. A batch writes only to the buckets of the rows that it changes.
+    ``schemas`` is called for every batch, so tables of rules that appear later are created without a restart.
     """
-    ensure_dimensions(spark, schemas, root)
     store = dimension_store(spark, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         routed = batch.withColumn("data_map", F.try_parse_json("data").try_cast("map<string,variant>"))
-        store.add(C.dimension_cells(routed, schemas), batch_id)
+        current = schemas()
+        ensure_dimensions(spark, current, root)
+        store.add(C.dimension_cells(routed, current), batch_id)
     return for_each_batch(dims, sink, checkpoint, "dimension_upsert")
