@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import map_get, object_keys_kept, parse_object_map
+from tidemark.functions.time import TIME_FORMAT
 from tidemark.operators.common import join_small
 
 RULE_KEY = ["source_table", "operate_type"]
@@ -59,6 +60,12 @@ def normalize_changes(raw: DataFrame, snapshot: bool = True, databases: list[str
     return chosen if snapshot else chosen.filter(F.col("type") != "read")
 
 
+def creation_day(create_time: Column) -> Column:
+    """The date written in a business time; null unless the whole text reads as ``yyyy-MM-dd HH:mm:ss``."""
+    reads = F.try_to_timestamp(create_time, F.lit(TIME_FORMAT)).isNotNull()
+    return F.when(reads, F.try_to_date(F.substring(create_time, 1, 10), "yyyy-MM-dd"))
+
+
 def drop_deletes(changes: DataFrame) -> DataFrame:
     """Drop ``type = 'delete'``; a NULL type is kept."""
     return changes.filter(~F.col("type").eqNullSafe("delete"))
@@ -124,6 +131,27 @@ def route_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
             .withColumn("data", F.to_json("data_map")))
 
 
+def missed_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    """Changes that the final rules route and the rules of their own time didn't, or not with all columns.
+
+    Rows are as the final rules give them, with a ``reason``: ``not_routed``, ``other_target`` or
+    ``missing_columns``. Columns that the final rules no longer keep give no row.
+    """
+    then = route_changes(changes, rule_changes).select(
+        "seq", "table_name", "type", "after", "source_ts", "captured_at", "routed", "data_map",
+        F.struct("sink_type", "sink_table").alias("_then"))
+    rules = current_rules(rule_changes).where(F.col("sink_type").isin(FACT_SINK, DIMENSION_SINK)).drop("sink_pk", "sink_extend")
+    now = join_small(then, rules.withColumnsRenamed({"source_table": "_rt", "operate_type": "_ro"}),
+                     [("table_name", "_rt"), ("type", "_ro")], "inner")
+    now = now.withColumn("_full", object_keys_kept(parse_object_map(F.col("after")), F.col("sink_columns")))
+    lacking = F.array_except(F.map_keys("_full"), F.coalesce(F.map_keys("data_map"), F.array().cast("array<string>")))
+    reason = (F.when(~F.col("routed"), "not_routed")
+              .when(~F.col("_then").eqNullSafe(F.struct("sink_type", "sink_table")), "other_target")
+              .when(F.size(lacking) > 0, "missing_columns"))
+    return now.withColumn("reason", reason).where("reason is not null").select(
+        "seq", "sink_type", "sink_table", "table_name", "type", F.to_json("_full").alias("data"), "reason", "source_ts", "captured_at")
+
+
 def dimension_schemas(rule_changes: DataFrame) -> DataFrame:
     """Columns of each dimension table, fixed by the first rule (least seq) naming it.
 

@@ -174,9 +174,11 @@ def unique_visits(entries: DataFrame, tz: str = BUSINESS_TZ, order: str = "time"
             .select("mid", "visit_date", "_v.log_offset", "_v.ts", *[f"_v.{c}" for c in payload]))
 
 
-def next_page(pages: DataFrame, bucket: str = "10 minutes") -> DataFrame:
+def next_page(pages: DataFrame, bucket: str = "10 minutes", carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``next_ts`` and ``next_is_entry``: the device's next page in (ts, offset) order.
 
+    With ``carry``, a struct ``next`` holds those columns of the next page, too.
+
     Pages are windowed per (device, time bucket); a page with no successor in its bucket
     takes the first page of the device's next non-empty bucket from a small per-bucket
     table. The window leaves pages partitioned by (device, bucket), so the per-bucket
@@ -187,12 +189,18 @@ def next_page(pages: DataFrame, bucket: str = "10 minutes") -> DataFrame:
     order = Window.partitionBy("mid", "_b").orderBy("ts", "log_offset")
     p = (p.withColumn("_lts", F.lead("ts").over(order))
          .withColumn("_le", F.lead("is_entry").over(order)))
-    firsts = (p.groupBy("mid", "_b").agg(F.min(F.struct("ts", "log_offset", "is_entry")).alias("_f"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    if carry:
+        p = p.withColumn("_ln", F.lead(carried[0]).over(order))
+    firsts = (p.groupBy("mid", "_b").agg(F.min(F.struct("ts", "log_offset", "is_entry", *carried)).alias("_f"))
               .withColumn("_nf", F.lead("_f").over(Window.partitionBy("mid").orderBy("_b")))
-              .select("mid", "_b", F.col("_nf.ts").alias("_nts"), F.col("_nf.is_entry").alias("_ne")))
+              .select("mid", "_b", F.col("_nf.ts").alias("_nts"), F.col("_nf.is_entry").alias("_ne"),
+                      *[F.col("_nf.carried").alias("_nn") for _ in carried]))
     inner = F.col("_lts").isNotNull()
-    return (p.join(firsts, ["mid", "_b"], "left")
-            .withColumn("next_ts", F.when(inner, F.col("_lts")).otherwise(F.col("_nts")))
+    p = p.join(firsts, ["mid", "_b"], "left")
+    if carry:
+        p = p.withColumn("next", F.coalesce("_ln", "_nn")).drop("_ln", "_nn")
+    return (p.withColumn("next_ts", F.when(inner, F.col("_lts")).otherwise(F.col("_nts")))
             .withColumn("next_is_entry", F.when(inner, F.col("_le")).otherwise(F.col("_ne")))
             .drop("_b", "_lts", "_le", "_nts", "_ne"))
 

@@ -1,10 +1,13 @@
-"""Orders reconciled with their lines and payments, and products bought together."""
+"""Orders reconciled with their lines and payments, products bought together, and carts left behind."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.json import json_decimal, json_long, json_string
+from tidemark.functions.time import parse_local_time
+
 
 def _marked(rows: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     """Add ``_lost``: 1 where no row of ``kept`` has the id, else 0."""
@@ -53,3 +56,25 @@ def bought_together(lines: DataFrame) -> DataFrame:
     lift = F.col("orders_both") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (pairs.join(side(holding, "a"), "sku_a").join(side(holding, "b"), "sku_b")
             .select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift")))
+
+
+def abandoned_carts(contents: DataFrame) -> DataFrame:
+    """Products put in a cart and not ordered since; ``contents`` are the current rows of the source tables.
+
+    A cart row stays open unless its buyer's last order of the product was made at its time or later. Only that
+    last order matters, so orders are reduced to one row per buyer and product before the join.
+    """
+    table = lambda name: contents.where(F.col("table_name") == name).select("id", F.try_parse_json("row").alias("_v"))
+    read = lambda getter, *names: [getter(F.col("_v"), f"$.{n}").alias(n) for n in names]
+    made = parse_local_time(json_string(F.col("_v"), "$.create_time"))
+    orders = table("order_info").select(F.col("id").alias("order_id"), *read(json_long, "user_id"), made.alias("_ordered"))
+    last = (table("order_detail").select(*read(json_long, "order_id", "sku_id")).distinct()
+            .join(orders.where("_ordered is not null"), "order_id").groupBy("user_id", "sku_id").agg(F.max("_ordered").alias("_last")))
+    carts = table("cart_info").select(*read(json_long, "user_id", "sku_id", "sku_num"), *read(json_decimal, "cart_price"),
+                                      made.alias("added")).dropna(subset=["user_id", "sku_id", "added"])
+    still_open = carts.join(last, ["user_id", "sku_id"], "left").where("_last is null or _last < added")
+    total = lambda value, kind: F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+    return still_open.groupBy("user_id", "sku_id").agg(
+        F.count(F.lit(1)).alias("cart_rows"), total(F.col("sku_num"), "bigint").alias("sku_num"),
+        total((F.col("cart_price") * F.col("sku_num")).cast("decimal(26,2)"), "decimal(26,2)").alias("amount"),
+        F.min("added").alias("first_added"), F.max("added").alias("last_added"))

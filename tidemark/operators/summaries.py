@@ -7,11 +7,11 @@ not allow distinct aggregates (a ten-second window bounds those sets).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import BUSINESS_TZ
-from tidemark.functions.time import DAY, window_key, window_text
+from tidemark.functions.time import DAY, stat_time, window_key, window_text
 from tidemark.operators.measures import PRODUCT_COUNTS, PRODUCT_IDS, PRODUCT_MONEY, VISITOR_KEYS, VISITOR_MEASURES
 from tidemark.operators.wide import lookup
 
@@ -109,3 +109,25 @@ def province_stats(spark: SparkSession, order_wide: DataFrame, size: str = "10 s
     agg = spark.sql(PROVINCE_SQL.format(distinct_orders=distinct, window_expr=window_expr, view=view))
     stt, edt = window_text(F.col("_w"), size, tz)
     return agg.select(stt.alias("stt"), edt.alias("edt"), *PROVINCE_KEYS, "order_amount", "order_count", "ts")
+
+
+def words(text: Column) -> Column:
+    """The distinct words of a text in lower case: runs of letters, marks and digits of any script."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+
+
+def keyword_stats(pages: DataFrame, products: DataFrame, size: str = "10 seconds", tz: str = BUSINESS_TZ) -> DataFrame:
+    """Per window and word: searches for it, and clicks, cart entries and orders of products named with it.
+
+    ``products`` are windowed product counts (``_w``) with the product's ``name``. A text counts once per word.
+    """
+    searches = pages.where((F.col("item_type") == "keyword") & F.col("ts").isNotNull()).select(
+        window_key(F.col("ts"), size, tz).alias("_w"), F.explode(words(F.col("item"))).alias("keyword"),
+        F.lit("SEARCH").alias("source"), F.lit(1).cast("bigint").alias("ct"))
+    counts = F.array(*[F.struct(F.lit(source).alias("source"), F.col(column).alias("ct"))
+                       for source, column in (("CLICK", "click_ct"), ("CART", "cart_ct"), ("ORDER", "order_ct"))])
+    named = (products.select("_w", "name", F.explode(counts).alias("_c")).where("_c.ct > 0")
+             .select("_w", F.explode(words(F.col("name"))).alias("keyword"), "_c.source", "_c.ct"))
+    total = searches.unionByName(named).groupBy("_w", "keyword", "source").agg(F.sum("ct").alias("ct"))
+    stt, edt = window_text(F.col("_w"), size, tz)
+    return total.select("keyword", "ct", "source", stt.alias("stt"), edt.alias("edt"), stat_time().alias("ts"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import BUSINESS_TZ
 from tidemark.functions.time import local_date, time_bucket
+from tidemark.operators.logs import next_page
 
 FUNNEL = ("good_detail", "cart", "trade", "payment")
 
@@ -87,3 +88,46 @@ def retention(repaired: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     return (active.withColumn("new_devices", size)
             .select("new_day", "days_after", "new_devices", "active_devices",
                     (F.col("active_devices") / F.col("new_devices")).alias("retention")))
+
+
+def display_clicks(messages: DataFrame, pages: DataFrame) -> DataFrame:
+    """How often displayed products are opened next, per kind of display and place in the list.
+
+    ``messages`` are all page messages with their ``displays``, ``pages`` those with a page. The next page of a
+    visit is the device's next one, unless that begins a visit. If it shows a product that the page displayed, the
+    first display of that product gets the click, so a page gives one click at most.
+    """
+    trimmed = lambda item: F.regexp_replace(item, r"(?U)^\s+|\s+$", "")
+    page = ("is_entry", "page_id", "item_type", "item")
+    opened = (next_page(pages.select("mid", "ts", "log_offset", *page), carry=page)
+              .where("not next.is_entry and next.page_id = 'good_detail' and next.item_type = 'sku_id' and next.item is not null")
+              .select("log_offset", trimmed(F.col("next.item")).alias("_opened")))
+    shown = messages.select("log_offset", "displays").join(opened, "log_offset", "left")
+    items = F.transform("displays", lambda d: F.when(d["item_type"] == "sku_id", F.coalesce(trimmed(d["item"]) == F.col("_opened"), F.lit(False))))
+    rows = shown.select(F.array_position(items, F.lit(True)).alias("_hit"), F.posexplode("displays").alias("_at", "_d"))
+    return (rows.where(F.col("_d.item_type") == "sku_id").groupBy("_d.display_type", "_d.display_order")
+            .agg(F.count(F.lit(1)).alias("displays"), F.count_if(F.col("_hit") == F.col("_at") + 1).alias("clicks"))
+            .withColumn("click_rate", F.col("clicks") / F.col("displays")))
+
+
+def attribute_orders(orders: DataFrame, visits: DataFrame, bucket: str = "1 day") -> DataFrame:
+    """Each order with its buyer's last visit at or before it; ``visits`` are :func:`sessions`.
+
+    Orders and visits are stacked and read in time order per (user, time bucket). The last visit of earlier
+    buckets comes from a small table, so a busy user is spread over many tasks. Orders without a visit stay.
+    """
+    came = F.struct(F.col("start_ts").alias("ts"), "log_offset", "ch", F.col("entry_page").alias("page"))
+    order = F.struct("id", "user_id", "create_ts", "total_amount")
+    rows = (orders.select(F.col("user_id").cast("string").alias("uid"), F.col("create_ts").alias("ts"), order.alias("_order"))
+            .unionByName(visits.where("uid is not null and start_ts is not null").select(
+                "uid", F.col("start_ts").alias("ts"), came.alias("_visit")), allowMissingColumns=True)
+            .withColumn("_b", time_bucket(F.col("ts"), bucket)))
+    upto = Window.partitionBy("uid", "_b").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_last", F.max("_visit").over(upto))
+    earlier = Window.partitionBy("uid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("uid", "_b").agg(F.max("_visit").alias("_v")).select(
+        F.col("uid").alias("_uid"), F.col("_b").alias("_ub"), F.max("_v").over(earlier).alias("_before")).where("_before is not null")
+    found = rows.where("_order is not null").join(before, (F.col("uid") == F.col("_uid")) & (F.col("_b") == F.col("_ub")), "left")
+    return found.withColumn("_v", F.coalesce("_last", "_before")).select(
+        F.col("_order.id").alias("order_id"), "_order.user_id", "_order.create_ts", "_order.total_amount",
+        F.col("_v.log_offset").alias("visit_offset"), F.col("_v.ts").alias("visit_ts"), "_v.ch", F.col("_v.page").alias("entry_page"))

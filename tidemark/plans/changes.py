@@ -88,6 +88,11 @@ def unrouted_changes(spark: SparkSession, base: str) -> DataFrame:
     return routed_changes(spark, base).filter(~F.col("routed")).select("seq", "table_name", "type", "reason")
 
 
+def routing_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Changes that a new or widened rule missed, because it applies only from its own time on."""
+    return C.missed_changes(changes(spark, base), rule_changes(spark, base)).select(*ROUTED, "reason")
+
+
 def dimension_schemas(spark: SparkSession, base: str) -> DataFrame:
     return C.dimension_schemas(rule_changes(spark, base))
 
@@ -140,3 +145,31 @@ def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
                         F.try_variant_get(obj, "$.total_amount", "decimal(16,2)").alias("total_amount"))
             .groupBy("create_date", "order_status")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(26,2)").alias("amount")))
+
+
+# Reference SQL for net sales per product and order day, from the contents of the source tables.
+NET_SALES_SQL = "WITH envelope AS (" + CAPTURE_ALL_SQL + """),
+keyed AS (
+  SELECT seq, table_name, type, after,
+         TRY_CAST(json_extract_string(CASE WHEN type = 'delete' THEN before ELSE after END, '$.id') AS BIGINT) AS id
+  FROM envelope),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY table_name, id ORDER BY seq DESC) AS rn FROM keyed)
+  WHERE rn = 1 AND type <> 'delete'),
+orders AS (
+  SELECT id, CASE WHEN try_strptime(json_extract_string(after, '$.create_time'), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+                  THEN CAST(substr(json_extract_string(after, '$.create_time'), 1, 10) AS DATE) END AS day
+  FROM latest WHERE table_name = 'order_info' AND json_extract_string(after, '$.order_status') IS DISTINCT FROM '1003'),
+items AS (
+  SELECT TRY_CAST(json_extract_string(after, '$.order_id') AS BIGINT) AS order_id,
+         TRY_CAST(json_extract_string(after, '$.sku_id') AS BIGINT) AS sku_id,
+         CASE table_name WHEN 'order_detail' THEN TRY_CAST(json_extract_string(after, '$.sku_num') AS BIGINT) END AS num,
+         CASE table_name WHEN 'order_detail' THEN TRY_CAST(json_extract_string(after, '$.split_total_amount') AS DECIMAL(16,2)) END AS sold,
+         CASE table_name WHEN 'order_refund_info' THEN TRY_CAST(json_extract_string(after, '$.refund_amount') AS DECIMAL(16,2)) END AS refunded
+  FROM latest WHERE table_name IN ('order_detail', 'order_refund_info'))
+SELECT day, sku_id, CAST(coalesce(sum(num), 0) AS BIGINT) AS sku_num,
+       CAST(coalesce(sum(sold), 0) AS DECIMAL(26,2)) AS sold_amount,
+       CAST(coalesce(sum(refunded), 0) AS DECIMAL(26,2)) AS refund_amount,
+       CAST(coalesce(sum(sold), 0) - coalesce(sum(refunded), 0) AS DECIMAL(27,2)) AS net_amount
+FROM items JOIN orders ON orders.id = items.order_id GROUP BY day, sku_id
+"""

@@ -36,3 +36,9 @@ def order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def sku_bought_together(spark: SparkSession, base: str) -> DataFrame:
     """Products bought in the same order more often than chance."""
     return O.bought_together(materialize(O.baskets(Warehouse(spark, base).details), "baskets"))
+
+
+def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
+    """Products that buyers put in the cart and haven't ordered since, for reminders."""
+    tables = F.col("table_name").isin("cart_info", "order_info", "order_detail")
+    return O.abandoned_carts(materialize(PC.changelog_current_rows(spark, base).where(tables), "contents"))

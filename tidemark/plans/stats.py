@@ -168,3 +168,11 @@ def province_payment_daily(spark: SparkSession, base: str) -> DataFrame:
                  F.sum("split_total_amount").cast("decimal(26,2)").alias("paid_amount"),
                  F.countDistinct("order_id").alias("paid_orders"),
                  F.countDistinct("user_id").alias("buyers")))
+
+
+def keyword_summary(spark: SparkSession, base: str, size: str = "10 seconds") -> DataFrame:
+    """Counts of the words people search for, and of those in the products they click, put in the cart and order."""
+    w, lg = Warehouse(spark, base), Logs(spark, base)
+    measures = M.product_measures(lg.pages, lg.displays, w.routed, w.order_wide, w.payment_wide)
+    counted = S.product_window_agg(measures.where(F.col("source").isin("click", "cart", "order")), size)
+    return S.keyword_stats(lg.pages, lookup(counted, w.dims["sku"], "sku_id", "k_").withColumnRenamed("k_sku_name", "name"), size)
