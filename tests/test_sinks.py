@@ -6,9 +6,13 @@ import uuid
 
 import pytest
 
+from tests.conftest import binlog, log_line, raw_logs, rule_feed
+from tidemark.operators import changes as C
 from tidemark.session import work_dir
 from tidemark.sources import sinks
-from tidemark.streaming.topics import INTERVAL, for_each_batch, write_batch
+from tidemark.streaming import changes as SC
+from tidemark.streaming import logs as SL
+from tidemark.streaming.topics import INTERVAL, for_each_batch, run_available, write_batch
 
 
 @pytest.fixture
@@ -44,6 +48,37 @@ def test_raw_lines_are_kept_by_day(spark, root):
     assert [r.value for r in spark.read.text(f"{root}/dt=2024-05-02").collect()] == ["{broken"]
 
 
+def test_jobs_publish_json_archives_and_missed_changes(spark, root):
+    lines = raw_logs(spark, [(0, log_line("a", 1000, "1", {"page_id": "home"})), (1, "{broken")])
+    changes = binlog(spark, [(5, "user", "c", None, {"id": 1, "name": "a", "city": "x"}, 5), (6, "cart", "c", None, {"id": 2}, 5),
+                             (7, "user", "u", {}, {"id": 1, "name": "b", "city": "y"}, 20), (8, "fav", "c", None, {"id": 3}, 5)])
+    rules = rule_feed(spark, [(1, "c", "user", "insert", "hbase", "dim_user", "id,name", 0), (2, "c", "fav", "insert", "kafka", "favs", "id", 0),
+                              (3, "c", "user", "update", "hbase", "dim_user", "id,name,city", 10), (4, "c", "cart", "insert", "kafka", "carts", "id", 10),
+                              (5, "u", "user", "insert", "hbase", "dim_user", "id,name,city", 10)])
+    envelopes = C.normalize_changes(changes)
+    write_batch(lines, f"{root}/lines", 0), write_batch(envelopes, f"{root}/changes", 0), write_batch(rules, f"{root}/rules", 0)
+    stream = lambda name, like: spark.readStream.schema(like.schema).option("recursiveFileLookup", "true").parquet(f"{root}/{name}")
+    run_available(SL.archive_stream(stream("lines", lines), f"{root}/archive", f"{root}/raw", f"{root}/c1"))
+    run_available(SL.clean_logs_stream(stream("raw", lines), f"{root}/logs", f"{root}/c2", json_topics=f"{root}/json"))
+    run_available(SC.route_database_stream(spark, stream("changes", envelopes), f"{root}/rules", rules.schema, f"{root}/routed",
+                                           f"{root}/c3", json_topics=f"{root}/facts"))
+    text = lambda path: sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{root}/{path}").collect())
+    assert text("archive") == sorted(r.line for r in lines.collect())
+    assert [json.loads(v)["page_id"] for v in text("json/page")] == ["home"] and json.loads(text("json/dirty")[0])["line"] == "{broken"
+    assert text("facts") == text("facts/batch=0/topic=favs") == ['{"id":3}']
+
+    missed = C.missed_changes(envelopes, rules)
+    for _ in range(2):
+        SC.publish_missed(missed, f"{root}/routed", "backfill", f"{root}/facts")
+    assert text("facts/batch=backfill/topic=carts") == ['{"id":2}']
+    # The wide schema is given here; in a live table the first rule fixes the columns.
+    schemas = lambda: C.dimension_schemas(rules.where("seq = 3"))
+    dims = stream("routed/dims", spark.read.parquet(f"{root}/routed/dims/batch=0"))
+    run_available(SC.dimension_upsert_stream(spark, dims, schemas, f"{root}/dims", f"{root}/c4"))
+    cells = {r.column_name: (r.value, r.seq) for r in SC.latest_snapshot(spark, f"{root}/dims").collect()}
+    assert cells == {"id": ("1", 7), "name": ("b", 7), "city": ("y", 7)}
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, root):
     rows = spark.range(3)
     rows.write.parquet(f"{root}/in/part=0")

@@ -11,7 +11,12 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators import changes as C
 from tidemark.streaming.store import BucketStore, SeenPositions
-from tidemark.streaming.topics import for_each_batch, is_complete, list_dirs, read_batches, write_batch
+from tidemark.streaming.topics import for_each_batch, is_complete, list_dirs, publish_batch, read_batches, write_batch
+
+
+# The columns of the fact and dimension topics.
+ROUTED_TOPIC = ["seq", "sink_type", "sink_table", "table_name", "type", "data", "source_ts", "captured_at"]
+
 
 def capture_changes_stream(raw: DataFrame, out: str, checkpoint: str):
     """Start continuous capture: each change goes to the change topic once.
@@ -48,29 +53,47 @@ def wait_for_rules(spark: SparkSession, rule_log: str, wait_s: float, poll_s: fl
 
 
 def route_database_stream(spark: SparkSession, changes: DataFrame, rule_log: str, rule_schema: StructType,
-                          out: str, checkpoint: str, rules_wait_s: float = 300.0):
+                          out: str, checkpoint: str, rules_wait_s: float = 300.0,
+                          json_topics: str | None = None):
     """Start routing over an envelope stream.
 
     No change is routed before the rule snapshot is loaded: each micro-batch waits for a
     committed rule batch. Every micro-batch re-reads the rule log, so rule changes apply
     to changes whose source time is at or after theirs, without a restart. Facts go to
-    ``out/facts/sink_table=<topic>``, dimension rows to ``out/dims``, the rest to
-    ``out/unrouted``.
+    ``out/facts``, dimension rows to ``out/dims``, the rest to ``out/unrouted``. Under ``json_topics``,
+    each fact is also published as JSON to the topic that its rule names.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         wait_for_rules(spark, rule_log, rules_wait_s)
         rules = read_batches(spark, rule_log, rule_schema)
         routed = C.route_changes(batch, rules).persist()
-        keep = ["seq", "sink_type", "sink_table", "table_name", "type", "data", "source_ts", "captured_at"]
         ok = routed.filter("routed")
-        write_batch(ok.filter(F.col("sink_type") == C.FACT_SINK).select(*keep), f"{out}/facts", batch_id)
-        write_batch(ok.filter(F.col("sink_type") == C.DIMENSION_SINK).select(*keep), f"{out}/dims", batch_id)
+        facts = ok.filter(F.col("sink_type") == C.FACT_SINK)
+        publish_batch(facts, json_topics, batch_id, routed=True)
+        write_batch(facts.select(*ROUTED_TOPIC), f"{out}/facts", batch_id)
+        write_batch(ok.filter(F.col("sink_type") == C.DIMENSION_SINK).select(*ROUTED_TOPIC), f"{out}/dims", batch_id)
         write_batch(routed.filter(~F.col("routed")).select("seq", "table_name", "type", "reason"),
                     f"{out}/unrouted", batch_id)
         routed.unpersist()
     return for_each_batch(changes, sink, checkpoint, "route_database")
 
 
+def publish_missed(missed: DataFrame, out: str, name: str, json_topics: str | None = None) -> None:
+    """Hand the changes that a later rule would have routed to the running jobs, once per ``name``.
+
+    They join the fact and dimension topics under ``out`` (see :func:`route_database_stream`). The dimension
+    job keeps the value of the greatest seq, so they fill gaps without overwriting later changes. With missing
+    columns, only dimension rows are handed over: the fact itself is in its topic already.
+    """
+    missed = missed.persist()
+    facts = missed.where((F.col("sink_type") == C.FACT_SINK) & (F.col("reason") != "missing_columns"))
+    dims = missed.where(F.col("sink_type") == C.DIMENSION_SINK)
+    publish_batch(facts, json_topics, name, routed=True)
+    write_batch(facts.select(*ROUTED_TOPIC), f"{out}/facts", name)
+    write_batch(dims.select(*ROUTED_TOPIC), f"{out}/dims", name)
+    missed.unpersist()
+
+
 SNAPSHOT_SCHEMA = "sink_table string, id string, column_name string, value string, seq long"
 
 

@@ -17,15 +17,17 @@ from pyspark.sql.types import StructType
 from tidemark import BUSINESS_TZ
 from tidemark.functions.time import local_date
 from tidemark.operators import logs as L
+from tidemark.sources.sinks import archive_logs
 from tidemark.streaming.store import BucketStore, SeenPositions
-from tidemark.streaming.topics import for_each_batch, read_batches, write_batch
+from tidemark.streaming.topics import for_each_batch, is_complete, publish_batch, read_batches, write_batch
 
-def clean_logs_stream(raw: DataFrame, out: str, checkpoint: str):
+
+def clean_logs_stream(raw: DataFrame, out: str, checkpoint: str, json_topics: str | None = None):
     """Start continuous log cleaning over a raw log stream ``(log_offset, received_at, line)``.
 
     Copies of an offset are dropped whenever they come, and no first-time row is, however late. The new
     flag is repaired by arrival: per device, the first claim to arrive keeps "1", for good. Each micro-batch
-    fans out to ``dirty``, ``start``, ``page`` and ``display`` topics under ``out``. Returns the running query.
+    fans out to ``dirty``, ``start``, ``page`` and ``display`` topics under ``out``, and as JSON under ``json_topics``. Returns the running query.
     """
     spark = raw.sparkSession
     seen = SeenPositions(spark, f"{checkpoint}/seen", "log_offset")
@@ -40,11 +42,12 @@ def clean_logs_stream(raw: DataFrame, out: str, checkpoint: str):
         flag = F.when((F.col("is_new_raw") == "1") & F.col("_first").isNull(), "0").otherwise(F.col("is_new_raw"))
         clean = (parsed.filter("is_clean").drop("line", "is_clean").join(kept, "log_offset", "left")
                  .withColumn("is_new", flag).drop("_first").persist())
-        write_batch(L.dirty_messages(parsed), f"{out}/dirty", batch_id)
-        write_batch(L.start_logs(clean).drop("displays"), f"{out}/start", batch_id)
         pages = L.page_logs(clean, with_page_only=False)
-        write_batch(pages.drop("displays"), f"{out}/page", batch_id)
-        write_batch(L.explode_displays(pages), f"{out}/display", batch_id)
+        outputs = {"dirty": L.dirty_messages(parsed), "start": L.start_logs(clean).drop("displays"),
+                   "page": pages.drop("displays"), "display": L.explode_displays(pages)}
+        for name, rows in outputs.items():
+            publish_batch(rows, json_topics and f"{json_topics}/{name}", batch_id)
+            write_batch(rows, f"{out}/{name}", batch_id)
         claimed.add(first, batch_id)
         seen.remember(batch, batch_id)
         for table in (clean, first, parsed):
@@ -75,6 +78,16 @@ def clean_logs_result(spark: SparkSession, out: str, schemas: dict[str, StructTy
             .select(*cols))
 
 
+def archive_stream(raw: DataFrame, archive: str, topic: str, checkpoint: str, tz: str = BUSINESS_TZ):
+    """Start keeping raw lines as text files by arrival day, and forward each line, as it came, to the raw topic."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if not is_complete(batch.sparkSession, f"{archive}/batch={batch_id}"):
+            days = batch.select(local_date(F.col("received_at"), tz).alias("dt"), "line")
+            archive_logs(days, f"{archive}/batch={batch_id}", mode="overwrite")
+        write_batch(batch, topic, batch_id)
+    return for_each_batch(raw, sink, checkpoint, "archive_logs")
+
+
 VISIT_COLUMNS = ["mid", "visit_date", "log_offset", "ts", "uid", "ar", "ch", "vc", "is_new"]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark import BUSINESS_TZ
 from tidemark.operators import measures as M
 from tidemark.operators import summaries as S
+from tidemark.sources.sinks import stats_rows
 from tidemark.streaming.topics import for_each_batch, write_batch
 from tidemark.streaming.wide import with_data_map
 
@@ -22,7 +23,7 @@ def visitor_summary_stream(pages: DataFrame, visits: DataFrame, bounces: DataFra
     the watermark passes its end, and rows later than that are dropped.
     """
     measures = M.visitor_measures(pages.filter("has_page"), visits, bounces).withWatermark("ts", delay)
-    return for_each_batch(S.visitor_stats(measures, size), lambda b, i: write_batch(b, out, i),
+    return for_each_batch(S.visitor_stats(measures, size), lambda b, i: write_batch(stats_rows(b, S.VISITOR_STATS), out, i),
                           checkpoint, "visitor_summary")
 
 
@@ -37,7 +38,7 @@ def product_summary_stream(pages: DataFrame, displays: DataFrame, facts: DataFra
     agg = S.product_window_agg(measures, size, tz)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(S.enrich_products(batch, dims(), size, tz), out, batch_id)
+        write_batch(stats_rows(S.enrich_products(batch, dims(), size, tz), S.PRODUCT_STATS), out, batch_id)
     return for_each_batch(agg, sink, checkpoint, "product_summary")
 
 
@@ -45,7 +46,7 @@ def province_summary_stream(spark: SparkSession, order_wide: DataFrame, out: str
                             delay: str = "1 second", size: str = "10 seconds"):
     """Start province statistics: the province SQL over a watermarked order-wide stream."""
     ow = order_wide.withWatermark("order_create_ts", delay)
-    return for_each_batch(S.province_stats(spark, ow, size), lambda b, i: write_batch(b, out, i),
+    return for_each_batch(S.province_stats(spark, ow, size), lambda b, i: write_batch(stats_rows(b, S.PROVINCE_STATS), out, i),
                           checkpoint, "province_summary")
 
 

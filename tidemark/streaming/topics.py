@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemark.sources import sinks
 
 # Session setting: how often running streams look for new rows, such as "10 seconds". Without it, a
 # stream processes what is there and stops.
@@ -40,7 +41,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int | str, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to ``<root>/batch=<id>`` exactly once.
 
     A batch whose folder already committed is skipped, so replaying a batch after a
@@ -56,6 +57,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     w.parquet(target)
 
 
+def publish_batch(df: DataFrame, topic: str | None, batch_id: int | str, routed: bool = False) -> None:
+    """Publish one micro-batch as JSON lines under ``<topic>/batch=<id>``, exactly once; without a topic, do nothing.
+
+    ``routed`` rows carry their JSON text in ``data`` and go to the topic that their ``sink_table`` names, a
+    ``topic=<name>`` folder of the batch.
+    """
+    if topic is None or is_complete(df.sparkSession, f"{topic}/batch={batch_id}"):
+        return
+    write = sinks.write_routed if routed else sinks.write_topic
+    write(df, f"{topic}/batch={batch_id}", mode="overwrite")
+
+
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batches written by :func:`write_batch` under ``root`` (empty when none)."""
     return (spark.read.schema(schema).option("recursiveFileLookup", "true")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import wide as W
-from tidemark.streaming.topics import for_each_batch, write_batch
+from tidemark.streaming.topics import for_each_batch, publish_batch, write_batch
 
 ORDER_WIDE_TOPIC = W.ORDER_WIDE_COLUMNS + ["order_create_ts"]
 PAYMENT_WIDE_TOPIC = W.PAYMENT_WIDE_COLUMNS + ["payment_event_ts", "order_create_ts"]
@@ -20,13 +20,15 @@ def with_data_map(facts: DataFrame) -> DataFrame:
 
 
 def order_wide_stream(facts: DataFrame, dims: Callable[[], dict[str, DataFrame]], out: str, checkpoint: str,
-                      delay: str = "5 seconds", lower: str = "-5 seconds", upper: str = "5 seconds"):
+                      delay: str = "5 seconds", lower: str = "-5 seconds", upper: str = "5 seconds",
+                      json_topic: str | None = None):
     """Start the order-wide stream over the routed fact topic.
 
     Orders and lines are watermarked ``delay`` behind their newest create time and joined
     within ``[lower, upper]``; Spark drops join state once the watermark passes the
     range. A line or order re-inserted under the same id within the watermark counts
     once. ``dims()`` returns the current dimension frames and is called per batch.
+    ``json_topic`` also receives the rows as JSON.
     """
     routed = with_data_map(facts)
     orders = W.parse_orders(W.typed_rows(routed, "dwd_order_info", W.ORDER_FIELDS)).filter(
@@ -41,17 +43,27 @@ def order_wide_stream(facts: DataFrame, dims: Callable[[], dict[str, DataFrame]]
     pairs = orders.join(details, cond, "inner")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(W.enrich_order_lines(batch, dims()).select(*ORDER_WIDE_TOPIC), out, batch_id)
+        wide = W.enrich_order_lines(batch, dims()).select(*ORDER_WIDE_TOPIC).persist()
+        publish_batch(wide.select(*W.ORDER_WIDE_COLUMNS), json_topic, batch_id)
+        write_batch(wide, out, batch_id)
+        wide.unpersist()
     return for_each_batch(pairs, sink, checkpoint, "order_wide")
 
 
 def payment_wide_stream(facts: DataFrame, order_wide: DataFrame, out: str, checkpoint: str,
-                        delay: str = "5 seconds", lower: str = "-15 minutes", upper: str = "5 seconds"):
+                        delay: str = "5 seconds", lower: str = "-15 minutes", upper: str = "5 seconds",
+                        json_topic: str | None = None):
     """Start the payment-wide stream: payments joined with order-wide rows up to
-    ``-lower`` before them; both inputs watermarked ``delay`` behind."""
+    ``-lower`` before them; both inputs watermarked ``delay`` behind.
+    ``json_topic`` also receives the rows as JSON."""
     payments = W.parse_payments(W.typed_rows(with_data_map(facts), "dwd_payment_info", W.PAYMENT_FIELDS))
     payments = payments.withWatermark("event_ts", delay)
     wide = order_wide.withWatermark("order_create_ts", delay)
     joined = W.payment_wide(payments, wide, lower, upper)
-    return for_each_batch(joined.select(*PAYMENT_WIDE_TOPIC), lambda b, i: write_batch(b, out, i),
-                          checkpoint, "payment_wide")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        publish_batch(batch.select(*W.PAYMENT_WIDE_COLUMNS), json_topic, batch_id)
+        write_batch(batch, out, batch_id)
+        batch.unpersist()
+    return for_each_batch(joined.select(*PAYMENT_WIDE_TOPIC), sink, checkpoint, "payment_wide")
