@@ -39,3 +39,9 @@ def test_camel_case_and_fill_missing(spark):
     assert camel_case_columns(df.select("Sku_ID", "sku_name")).columns == ["skuId", "skuName"]
     filled = fill_missing(df, "o_", ["sku_name"]).first()
     assert filled.sku_name == "a" and "o_sku_name" not in filled.asDict()
+
+
+def test_map_values_read_as_numbers_only_if_they_are(spark):
+    row = spark.createDataFrame([('{"a": true, "b": "2", "c": null, "d": 3.25}',)], "text string").select(parse_object_map(F.col("text")).alias("m"))
+    got = row.select(*[map_get(F.col("m"), k, t).alias(f"{k}{i}") for i, t in enumerate(("bigint", "string", "decimal(16,2)")) for k in "abcde"]).first()
+    assert [str(v) for v in got] == ["None", "2", "None", "3", "None", "true", "2", "None", "3.25", "None", "None", "2.00", "None", "3.25", "None"]

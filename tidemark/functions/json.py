@@ -97,5 +97,5 @@ def parse_object_map(text: Column) -> Column:
 
 def map_get(obj_map: Column, key: str | Column, type_name: str = "string") -> Column:
     """Typed value of one key of a ``map<string, variant>``; NULL when absent or JSON null."""
-    key = F.lit(key) if isinstance(key, str) else key
-    return F.try_variant_get(F.try_element_at(obj_map, key), "$", type_name)
+    value = F.try_element_at(obj_map, F.lit(key) if isinstance(key, str) else key)
+    return json_string(value, "$") if type_name == "string" else _number(value, "$", type_name)
