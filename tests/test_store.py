@@ -135,3 +135,16 @@ def test_unpaid_orders_equal_a_plain_reading(spark, root):
     assert all((r.deadline - r.create_ts).total_seconds() == 900 for r in got)
     reports = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/out")
     assert reports.groupBy("order_id", "unpaid").count().where("count > 1").count() == 0
+
+
+def test_bounces_of_late_pages_are_decided_at_once(spark, root):
+    page = lambda offset, mid, second, entry: (offset, mid, T0 + timedelta(seconds=second), entry, True, "web", "v1", "1", "0")
+    columns = ("log_offset long, mid string, ts timestamp, is_entry boolean, has_page boolean, ch string, vc string, "
+               "ar string, is_new string")
+    parts = [[page(1, "clock", 86_400, False), page(2, "b", 86_400, True)],
+             [page(3, "a", 0, True), page(4, "b", 86_395, True), page(5, "clock", 86_401, False)],
+             [page(6, "clock", 90_000, False)]]
+    stream = feed(spark, root, [spark.createDataFrame(p, columns) for p in parts])
+    run_available(SL.bounce_detail_stream(stream(), f"{root}/out", f"{root}/ckpt"))
+    got = spark.read.parquet(f"{root}/out").select("log_offset", "reason").collect()
+    assert sorted(map(tuple, got)) == [(2, "timeout"), (3, "timeout"), (4, "entry")]
