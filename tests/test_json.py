@@ -45,3 +45,9 @@ def test_map_values_read_as_numbers_only_if_they_are(spark):
     row = spark.createDataFrame([('{"a": true, "b": "2", "c": null, "d": 3.25}',)], "text string").select(parse_object_map(F.col("text")).alias("m"))
     got = row.select(*[map_get(F.col("m"), k, t).alias(f"{k}{i}") for i, t in enumerate(("bigint", "string", "decimal(16,2)")) for k in "abcde"]).first()
     assert [str(v) for v in got] == ["None", "2", "None", "3", "None", "true", "2", "None", "3.25", "None", "None", "2.00", "None", "3.25", "None"]
+
+
+def test_strict_object_sees_text_that_closes_early(spark):
+    texts = ['{"a":1}] x', '{"a":1},"b"] x', '{"a":1},2', '{"a":1}} x', ' \t{"a":1}\n', '"{"', '[{"a":1}]', '{"a":1},"']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(strict_object("t").isNotNull()).collect()] == [t.strip() == '{"a":1}' for t in texts]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import BUSINESS_TZ
 from tidemark.functions.time import local_date
 from tidemark.operators import logs as L
+from tidemark.session import materialize
 from tidemark.sources.tables import read_table
 
 
@@ -15,6 +16,12 @@ def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
     return L.parse_logs(L.unique_messages(read_table(spark, base, "app_log")))
 
 
+def stored_logs(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed messages, written once for jobs that read them several times; only dirty ones keep their line."""
+    parsed = parsed_logs(spark, base)
+    return materialize(parsed.withColumn("line", F.when(~F.col("is_clean"), F.col("line"))), "parsed_logs")
+
+
 def repaired_logs(spark: SparkSession, base: str, mode: str = "first_event") -> DataFrame:
     """Clean messages with the repaired ``is_new``."""
     return L.repair_is_new(L.clean_messages(parsed_logs(spark, base)), mode=mode)
@@ -51,11 +58,11 @@ PAGE_COLUMNS = ["log_offset", "mid", "uid", "ar", "ch", "vc", "is_new", "ts", "p
 
 def pages(spark: SparkSession, base: str) -> DataFrame:
     """Page logs with a page object, all columns kept for later operators."""
-    return L.page_logs(repaired_logs(spark, base))
+    return L.page_logs(L.repair_is_new(L.clean_messages(stored_logs(spark, base))))
 
 
 def page_logs(spark: SparkSession, base: str) -> DataFrame:
-    return pages(spark, base).select(*PAGE_COLUMNS)
+    return L.page_logs(repaired_logs(spark, base)).select(*PAGE_COLUMNS)
 
 
 def displays(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +108,7 @@ def clean_logs_from(parsed: DataFrame, repaired: DataFrame | None = None) -> Dat
 
 def clean_logs(spark: SparkSession, base: str) -> DataFrame:
     """Whole cleaning job: dirty, start, page and display outputs in one table."""
-    return clean_logs_from(parsed_logs(spark, base))
+    return clean_logs_from(stored_logs(spark, base))
 
 
 def entry_pages(spark: SparkSession, base: str) -> DataFrame:

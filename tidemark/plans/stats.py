@@ -11,7 +11,7 @@ from tidemark.operators import logs as L
 from tidemark.operators import measures as M
 from tidemark.operators import summaries as S
 from tidemark.operators.wide import lookup
-from tidemark.plans.logs import parsed_logs
+from tidemark.plans.logs import stored_logs
 from tidemark.plans.wide import Warehouse
 from tidemark.session import materialize
 
@@ -23,7 +23,7 @@ class Logs:
     """Cleaned log frames of one input folder, built once and shared by a query."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.parsed = parsed_logs(spark, base)
+        self.parsed = stored_logs(spark, base)
         # Pages, entries, visits, bounces and displays all branch from the repaired
         # messages, so they are written once.
         self.repaired = materialize(L.repair_is_new(L.clean_messages(self.parsed)), "repaired_logs")
