@@ -148,3 +148,14 @@ def test_bounces_of_late_pages_are_decided_at_once(spark, root):
     run_available(SL.bounce_detail_stream(stream(), f"{root}/out", f"{root}/ckpt"))
     got = spark.read.parquet(f"{root}/out").select("log_offset", "reason").collect()
     assert sorted(map(tuple, got)) == [(2, "timeout"), (3, "timeout"), (4, "entry")]
+
+
+def test_store_spreads_a_bucket_over_tasks(spark, root):
+    table = store.BucketStore(spark, root, "id long", ["id"], lambda rows: rows.distinct(), buckets=1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as it is inside a stream
+    try:
+        table.add(spark.range(1000), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert table.read().count() == 1000
+    assert spark.read.parquet(f"{root}/data").select(F.input_file_name()).distinct().count() > 1
