@@ -150,6 +150,18 @@ def test_bounces_of_late_pages_are_decided_at_once(spark, root):
     assert sorted(map(tuple, got)) == [(2, "timeout"), (3, "timeout"), (4, "entry")]
 
 
+def test_a_page_delivered_twice_is_no_bounce(spark, root):
+    page = lambda offset, mid, second, entry: (offset, mid, T0 + timedelta(seconds=second), entry, True, "web", "v1", "1", "0")
+    columns = ("log_offset long, mid string, ts timestamp, is_entry boolean, has_page boolean, ch string, vc string, "
+               "ar string, is_new string")
+    parts = [[page(1, "a", 0, True), page(1, "a", 0, True), page(2, "b", 1, True)], [page(3, "a", 4, False), page(4, "c", 60, False)]]
+    stream = feed(spark, root, [spark.createDataFrame(p, columns) for p in parts])
+    for _ in range(2):
+        run_available(SL.bounce_detail_stream(stream(), f"{root}/out", f"{root}/ckpt"))
+    got = spark.read.parquet(f"{root}/out").select("log_offset", "reason").collect()
+    assert sorted(map(tuple, got)) == [(2, "timeout")]
+
+
 def test_store_spreads_a_bucket_over_tasks(spark, root):
     table = store.BucketStore(spark, root, "id long", ["id"], lambda rows: rows.distinct(), buckets=1)
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # as it is inside a stream
