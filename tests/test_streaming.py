@@ -10,7 +10,7 @@ from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 from tidemark.streaming import changes as SC
 from tidemark.streaming import logs as SL
-from tidemark.streaming.topics import read_batches, run_available
+from tidemark.streaming.topics import read_batches, run_available, state_partitions
 
 
 def _topic(spark, df, order_col, dest, files):
@@ -82,3 +82,14 @@ def test_routing_waits_for_rules(spark):
     assert raised
     spark.range(1).write.parquet(f"{root}/batch=0")
     wait_for_rules(spark, root, 0.0, 0.0)
+
+
+def test_a_task_reads_a_bounded_part_of_many_files(spark):
+    root = f"{work_dir(spark)}/t-{uuid.uuid4().hex[:6]}"
+    spark.range(0, 400_000, 1, 40).select("id", F.rand(1).alias("x")).write.parquet(root)
+    size = sum(os.path.getsize(os.path.join(root.removeprefix("file:"), f)) for f in os.listdir(root.removeprefix("file:")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with state_partitions(spark, 4, 400_000):
+        tasks = spark.read.parquet(root).select(F.spark_partition_id()).distinct().count()
+    assert tasks >= size / 400_000 > 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
