@@ -119,3 +119,21 @@ def test_next_page_of_a_tie_is_the_same_for_every_bucket(spark):
                          from values (599000, 1, true), (600000, 2, true), (600000, 3, false) as v(t, o, e)""")
     for bucket in ("10 minutes", "1 second", "1 hour"):
         assert next_page(pages, bucket).where("log_offset = 1").first().next_is_entry is True
+
+
+def test_usual_lines_are_read_as_plain_columns_and_unusual_ones_give_the_same(spark):
+    # Lines made up for the test: values of other types than usual, which the VARIANT alone reads rightly.
+    page = '{"common":{"mid":"m"},"ts":1,"page":{"page_id":"p","item":%s,"during_time":%s},"displays":%s}'
+    usual = page % ('"7"', "3", '[{"item":"x","order":1}]')
+    unusual = [page % ("2.50", '"3"', "[]"), page % ('{"b":1, "a":2}', "2.7", "[5]"), page % ("7", "true", '[{"item":"x","order":"2"}]'),
+               '{"common":{"mid":5},"ts":1}', '{"common":{"mid":"5"},"ts":1}', '{"common":{"mid":"m","mid":"n"},"ts":1}', usual + usual]
+    raw = raw_logs(spark, list(enumerate([usual, *unusual])))
+    got = {r.log_offset: r for r in L.parse_logs(raw).collect()}
+    variant = L.let(L.strict_object("line"), L._fields)
+    for row in raw.select("log_offset", variant.alias("v")).collect():
+        expected = row.v.asDict() if row.v else {"is_clean": False}
+        assert {c: got[row.log_offset][c] for c in expected} == expected
+    assert [got[i].is_clean for i in range(8)] == [True, True, True, True, False, True, False, False]
+    assert (got[1].item, got[2].item, got[2].during_time, got[3].during_time) == ("2.5", '{"a":2,"b":1}', 2, None)
+    plain = raw.select("log_offset", L.F.from_json("line", L._PLAIN, {"columnNameOfCorruptRecord": "_unfit"}).alias("m"))
+    assert 0 in [r.log_offset for r in plain.where(L._is_plain(L.F.col("m"))).collect()]
