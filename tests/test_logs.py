@@ -1,6 +1,7 @@
 import json
 
 from tests.conftest import log_line, raw_logs
+from tidemark.functions.json import strict_object
 from tidemark.operators import logs as L
 from tidemark.plans.logs import clean_logs_from
 
@@ -129,7 +130,7 @@ def test_usual_lines_are_read_as_plain_columns_and_unusual_ones_give_the_same(sp
                '{"common":{"mid":5},"ts":1}', '{"common":{"mid":"5"},"ts":1}', '{"common":{"mid":"m","mid":"n"},"ts":1}', usual + usual]
     raw = raw_logs(spark, list(enumerate([usual, *unusual])))
     got = {r.log_offset: r for r in L.parse_logs(raw).collect()}
-    variant = L.let(L.strict_object("line"), L._fields)
+    variant = L.let(strict_object("line"), L._fields)
     for row in raw.select("log_offset", variant.alias("v")).collect():
         expected = row.v.asDict() if row.v else {"is_clean": False}
         assert {c: got[row.log_offset][c] for c in expected} == expected
