@@ -14,7 +14,7 @@ from tidemark.session import work_dir
 from tidemark.streaming import changes as SC
 from tidemark.streaming import logs as SL
 from tidemark.streaming import store
-from tidemark.streaming.topics import run_available
+from tidemark.streaming.topics import run_available, write_batch
 from tidemark.streaming.unpaid import UnpaidOrders
 
 
@@ -171,3 +171,22 @@ def test_store_spreads_a_bucket_over_tasks(spark, root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert table.read().count() == 1000
     assert spark.read.parquet(f"{root}/data").select(F.input_file_name()).distinct().count() > 1
+
+
+@pytest.fixture
+def cached(spark, monkeypatch):
+    """The columns of each table that is kept in memory."""
+    frame, found = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: found.append(df.columns) or persist(df, *level))
+    return found
+
+
+def test_routing_keeps_only_what_it_writes_in_memory(spark, root, cached):
+    changes = C.normalize_changes(binlog(spark, [(1, "sku_info", "c", None, {"id": 1, "name": "made up", "price": 2}, 5)]))
+    rules = rule_feed(spark, [(1, "c", "sku_info", "insert", "hbase", "dim_sku_info", "id,name", 0)])
+    write_batch(rules, f"{root}/rules", 0)
+    run_available(SC.route_database_stream(spark, feed(spark, root, [changes])(), f"{root}/rules", rules.schema,
+                                           f"{root}/out", f"{root}/checkpoint"))
+    assert [r.data for r in spark.read.parquet(f"{root}/out/dims").collect()] == ['{"id":1,"name":"made up"}']
+    assert cached and not any({"before", "after", "data_map"} & set(columns) for columns in cached)
