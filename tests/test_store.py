@@ -182,6 +182,17 @@ def cached(spark, monkeypatch):
     return found
 
 
+def test_unpaid_orders_keep_no_parsed_facts_in_memory(spark, root, cached):
+    # Made-up facts: an order without a payment, and a favourite.
+    rows = [(1, "kafka", "dwd_order_info", "insert", '{"id":1,"create_time":"2024-05-01 08:00:00"}', T0),
+            (2, "kafka", "dwd_favor_info", "insert", '{"id":5}', T0 + timedelta(hours=1))]
+    schema = "seq long, sink_type string, sink_table string, type string, data string, captured_at timestamp"
+    job = UnpaidOrders(spark, f"{root}/out", f"{root}/checkpoint")
+    run_available(job.start(feed(spark, root, [spark.createDataFrame(rows, schema)])()))
+    assert [r.order_id for r in job.current().collect()] == [1]
+    assert cached and not any({"data", "data_map"} & set(columns) for columns in cached)
+
+
 def test_routing_keeps_only_what_it_writes_in_memory(spark, root, cached):
     changes = C.normalize_changes(binlog(spark, [(1, "sku_info", "c", None, {"id": 1, "name": "made up", "price": 2}, 5)]))
     rules = rule_feed(spark, [(1, "c", "sku_info", "insert", "hbase", "dim_sku_info", "id,name", 0)])
